@@ -22,16 +22,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_id(db, raw_id) -> Column:
+def normalize_id(db, raw_id, empty_as_null: bool = True) -> Column:
     """Normalise a raw identifier before lookups.
 
     In order: unless ``db`` is ``doi``, cut at the first ``.`` (drops version
     suffixes such as ``.2``); drop one trailing ``)``; upper-case with full
-    Unicode rules.  An empty id gives null.
+    Unicode rules.  No trimming.  An empty id gives null unless
+    ``empty_as_null`` is false.
     """
     db, raw_id = _col(db), _col(raw_id)
     cut = F.when(db.eqNullSafe(F.lit("doi")), raw_id).otherwise(F.substring_index(raw_id, ".", 1))
     unbracketed = F.regexp_replace(cut, r"\)$", "")
+    if not empty_as_null:
+        return F.upper(unbracketed)
     return F.when(raw_id.isNull() | (raw_id == ""), F.lit(None).cast("string")).otherwise(F.upper(unbracketed))
 
 

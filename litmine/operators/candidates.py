@@ -52,26 +52,61 @@ def scan_pattern(rule: dict) -> str:
     return rf"\G([\s\S]*?)(?<!{GUARD_CLASS})(?=({body})(?!{GUARD_CLASS}))[\s\S]"
 
 
+_META = set(".^$*+?()[]{}|\\")
+
+
+def literal_prefix(pattern: str) -> str:
+    """The literal text every match of ``pattern`` starts with ('' when unknown).
+
+    Used as a cheap pre-check: a zone that lacks the prefix cannot match.
+    """
+    out, i = [], 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\" and i + 1 < len(pattern) and pattern[i + 1] in ".-:/_()[]{}":
+            out.append(pattern[i + 1])
+            i += 2
+            continue
+        if ch in _META:
+            break
+        out.append(ch)
+        i += 1
+    # A quantifier right after the prefix makes its last character optional.
+    if i < len(pattern) and pattern[i] in "*?{" and out:
+        out.pop()
+    return "".join(out)
+
+
 def full_pattern(rule: dict) -> str:
     """The rule's pattern anchored to match a whole string."""
     return rf"^(?:{rule['pattern']})$"
 
 
 def _rule_matches(text: Column, rule: dict) -> Column:
-    """Array of (begin, end, rule_no, surface) for one rule over one text."""
+    """Array of (begin, end, rule_no, surface) for one rule over one text.
+
+    One left fold turns gap lengths into begins.  (A lambda that referred back
+    to the gap array would make Spark re-run the regex once per element.)
+    """
     pat = F.lit(scan_pattern(rule))
-    gaps = F.regexp_extract_all(text, pat, 1)
-    found = F.regexp_extract_all(text, pat, 2)
-    lens = F.transform(gaps, lambda g: F.length(g))
-    # begin_k = sum(len(gap_0..gap_k)) + k : one consumed character per earlier match.
-    begins = F.transform(lens, lambda _, i: F.aggregate(F.slice(lens, 1, i + 1), F.lit(0),
-                                                       lambda acc, x: acc + x) + i)
-    rno = int(rule["rule_no"])
-    return F.filter(
-        F.zip_with(begins, found, lambda b, m: F.struct(
-            b.cast("int").alias("begin"), (b + F.length(m)).cast("int").alias("end"),
-            F.lit(rno).alias("rule_no"), m.alias("surface"))),
-        lambda x: F.length(x["surface"]) > 0)
+    rno = F.lit(int(rule["rule_no"]))
+    pairs = F.arrays_zip(F.regexp_extract_all(text, pat, 1).alias("g"),
+                         F.regexp_extract_all(text, pat, 2).alias("m"))
+    init = F.struct(F.lit(0).alias("pos"), F.array().cast(T.ArrayType(MATCH_TYPE)).alias("out"))
+
+    def step(acc, x):
+        begin = acc["pos"] + F.length(x["g"])
+        found = F.struct(begin.cast("int").alias("begin"), (begin + F.length(x["m"])).cast("int").alias("end"),
+                         rno.alias("rule_no"), x["m"].alias("surface"))
+        out = F.when(F.length(x["m"]) > 0, F.array_append(acc["out"], found)).otherwise(acc["out"])
+        return F.struct((begin + 1).alias("pos"), out.alias("out"))
+
+    found_all = F.aggregate(pairs, init, step)["out"]
+    prefix = literal_prefix(rule["pattern"])
+    if len(prefix) >= 2:
+        return F.when(F.instr(text, prefix) > 0, found_all).otherwise(
+            F.array().cast(T.ArrayType(MATCH_TYPE)))
+    return found_all
 
 
 def raw_matches(text: Column, rules: list[dict]) -> Column:

@@ -1,0 +1,19 @@
+"""Compose stages into one pipeline, from article records to mentions.
+
+A stage is any ``DataFrame -> DataFrame`` function; the pipeline chains them
+with ``DataFrame.transform`` so Catalyst sees and optimises the whole plan.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from typing import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def run_pipeline(df: DataFrame, stages: Sequence[Stage]) -> DataFrame:
+    """Apply ``stages`` in order."""
+    return reduce(lambda acc, stage: acc.transform(stage), stages, df)
