@@ -282,11 +282,13 @@ def q_top_cited_records(spark: SparkSession, d: str) -> DataFrame:
 def q_record_cooccurrence(spark: SparkSession, d: str) -> DataFrame:
     """Record pairs cited together by at least two articles.
 
-    Pairs are formed within an article (bounded by what one article cites);
-    a hot record is not a problem because the pair count is a partial
-    aggregation.
+    A record cited by a single article cannot be in such a pair, so those are
+    dropped first; pairs are then formed within each article over the
+    remaining records and counted with a partial aggregation.
     """
     c = citations_frame(spark, d).select("article_id", "db", "norm_id").distinct()
+    shared = c.groupBy("db", "norm_id").agg(F.count("*").alias("n")).where("n >= 2").drop("n")
+    c = c.join(shared, ["db", "norm_id"], "left_semi")
     a = c.select("article_id", F.col("db").alias("db_a"), F.col("norm_id").alias("id_a"))
     b = c.select("article_id", F.col("db").alias("db_b"), F.col("norm_id").alias("id_b"))
     pairs = a.join(b, "article_id").where(F.struct("db_a", "id_a") < F.struct("db_b", "id_b"))

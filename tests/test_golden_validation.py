@@ -62,7 +62,8 @@ def test_table_is_one_scope_figure_is_not(spark, lookups):
 def test_excluded_section_rejects(spark, lookups):
     rendered, v = run(spark, lookups, [_two_sentences("ACK", sec="ACK")])
     assert ACCEPTED not in rendered["D0"]
-    assert v[("D0", 0)] == ("rejected", "section") and v[("D0", 1)] == ("rejected", "section")
+    # Each ACK sentence is its own scope: the first fails on the section, the second has no cue.
+    assert v[("D0", 0)] == ("rejected", "section") and v[("D0", 1)] == ("rejected", "no_cue")
 
 
 def test_ack_excludes_ack_fund_by_substring(spark, lookups):
