@@ -5,8 +5,8 @@ Matching stays in the JVM.  For each rule one Java regex finds every begin
 position of a match that touches no ASCII letter or digit on either side
 (masks whose pattern starts with ``<`` or ``=`` are exempt): the pattern is a
 zero-width look-ahead, so overlapping matches of the same rule are all seen.
-``regexp_extract_all`` returns the gap before each begin and the match itself;
-begins follow from the gap lengths.  All rules' matches of a zone go into one
+``regexp_extract_all`` returns the match at each begin and ``split`` on the
+same pattern the text between begins, whose lengths give the offsets.  All rules' matches of a zone go into one
 array that is sorted (begin, then longest, then later rule) and folded left to
 right to keep a non-overlapping set.  Everything is per zone row, so the step
 is narrow: no shuffle.
@@ -39,17 +39,15 @@ def is_exempt(rule: dict) -> bool:
 
 
 def scan_pattern(rule: dict) -> str:
-    """Java regex whose group 1 is the gap before a begin and group 2 the match there.
+    """Zero-width Java regex matching at every begin of the rule; group 1 is the match there.
 
-    The match sits in a look-ahead so that every begin position is tried; one
-    character is then consumed so the scan moves on.  ``\\G`` pins each search
-    to the end of the previous match, so a failed final search costs one pass
-    instead of one pass per remaining start position.
+    The match sits in a look-ahead, so every begin position is tried and
+    overlapping matches of one rule are all found.
     """
     body = f"(?:{rule['pattern']})"
     if is_exempt(rule):
-        return rf"\G([\s\S]*?)(?=({body}))[\s\S]"
-    return rf"\G([\s\S]*?)(?<!{GUARD_CLASS})(?=({body})(?!{GUARD_CLASS}))[\s\S]"
+        return rf"(?=({body}))"
+    return rf"(?<!{GUARD_CLASS})(?=({body})(?!{GUARD_CLASS}))"
 
 
 _META = set(".^$*+?()[]{}|\\")
@@ -82,38 +80,81 @@ def full_pattern(rule: dict) -> str:
     return rf"^(?:{rule['pattern']})$"
 
 
-def _rule_matches(text: Column, rule: dict) -> Column:
-    """Array of (begin, end, rule_no, surface) for one rule over one text.
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
-    One left fold turns gap lengths into begins.  (A lambda that referred back
-    to the gap array would make Spark re-run the regex once per element.)
+    Spark does not share repeated subexpressions inside lambda functions, so an
+    expensive array referenced several times would be recomputed each time.
     """
-    pat = F.lit(scan_pattern(rule))
-    rno = F.lit(int(rule["rule_no"]))
-    pairs = F.arrays_zip(F.regexp_extract_all(text, pat, 1).alias("g"),
-                         F.regexp_extract_all(text, pat, 2).alias("m"))
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+# Marker characters that cannot occur in XML text (XML 1.0 forbids U+0000 and U+0001).
+BEGIN_MARK = "\u0000"
+END_MARK = "\u0001"
+
+
+def _fold_begins(pairs: Column, rno: Column) -> Column:
+    """Left fold over (gap length, match) pairs into (begin, end, rule_no, surface) structs."""
     init = F.struct(F.lit(0).alias("pos"), F.array().cast(T.ArrayType(MATCH_TYPE)).alias("out"))
 
     def step(acc, x):
-        begin = acc["pos"] + F.length(x["g"])
-        found = F.struct(begin.cast("int").alias("begin"), (begin + F.length(x["m"])).cast("int").alias("end"),
-                         rno.alias("rule_no"), x["m"].alias("surface"))
-        out = F.when(F.length(x["m"]) > 0, F.array_append(acc["out"], found)).otherwise(acc["out"])
-        return F.struct((begin + 1).alias("pos"), out.alias("out"))
+        begin = acc["pos"] + x["g"]
+        hit = F.struct(begin.cast("int").alias("begin"), (begin + F.length(x["m"])).cast("int").alias("end"),
+                       rno.alias("rule_no"), x["m"].alias("surface"))
+        out = F.when(F.length(x["m"]) > 0, F.array_append(acc["out"], hit)).otherwise(acc["out"])
+        return F.struct(begin.alias("pos"), out.alias("out"))
+
+    return F.aggregate(pairs, init, step)["out"]
+
 
-    found_all = F.aggregate(pairs, init, step)["out"]
+def _rule_matches(text: Column, rule: dict, markers_possible: bool = True) -> Column:
+    """Array of (begin, end, rule_no, surface) for one rule over one text.
+
+    One regex pass: ``regexp_replace`` inserts ``BEGIN_MARK match END_MARK``
+    at every begin (the pattern is zero-width, so the text itself stays), and
+    a split on the one-character marker (no regex) cuts the text at the
+    begins.  Piece k holds match k, then the text up to the next begin, so the
+    piece lengths give the offsets.  Texts that contain a marker character
+    take the slower path: ``regexp_extract_all`` for the matches and a regex
+    ``split`` for the gaps.  Text that came out of an XML parser cannot hold
+    the markers (``markers_possible=False``), which keeps the plan small.
+    """
+    pattern = scan_pattern(rule)
+    rno = F.lit(int(rule["rule_no"]))
+    empty = F.array().cast(T.ArrayType(MATCH_TYPE))
+
+    def from_pieces(pieces: Column) -> Column:
+        rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+        ms = F.transform(rest, lambda p: F.substring_index(p, END_MARK, 1))
+        gaps = F.concat(F.array(F.length(F.element_at(pieces, 1))),
+                        F.transform(rest, lambda p: F.length(p) - F.length(F.substring_index(p, END_MARK, 1)) - 1))
+        folded = _fold_begins(F.arrays_zip(F.slice(gaps, 1, F.size(ms)).alias("g"), ms.alias("m")), rno)
+        return F.when(F.size(pieces) <= 1, empty).otherwise(folded)
+
+    marked = F.regexp_replace(text, pattern, BEGIN_MARK + "$1" + END_MARK)
+    fast = let(F.split(marked, BEGIN_MARK, -1), from_pieces)
+
+    if markers_possible:
+        found = F.regexp_extract_all(text, F.lit(pattern), 1)
+        lens = F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece))
+        lens = F.when(F.size(lens) == F.size(found), F.concat(F.array(F.lit(0)), lens)).otherwise(lens)
+        slow = _fold_begins(F.arrays_zip(F.slice(lens, 1, F.size(found)).alias("g"), found.alias("m")), rno)
+        has_marks = (F.instr(text, BEGIN_MARK) > 0) | (F.instr(text, END_MARK) > 0)
+        found_all = F.when(has_marks, slow).otherwise(fast)
+    else:
+        found_all = fast
     prefix = literal_prefix(rule["pattern"])
     if len(prefix) >= 2:
-        return F.when(F.instr(text, prefix) > 0, found_all).otherwise(
-            F.array().cast(T.ArrayType(MATCH_TYPE)))
+        return F.when(F.instr(text, prefix) > 0, found_all).otherwise(empty)
     return found_all
 
 
-def raw_matches(text: Column, rules: list[dict]) -> Column:
+def raw_matches(text: Column, rules: list[dict], markers_possible: bool = True) -> Column:
     """All rules' matches of one text, unordered."""
     if not rules:
         return F.array().cast(T.ArrayType(MATCH_TYPE))
-    return F.concat(*[_rule_matches(text, r) for r in rules])
+    return F.concat(*[_rule_matches(text, r, markers_possible) for r in rules])
 
 
 def resolve_overlaps(matches: Column) -> Column:
@@ -169,6 +210,11 @@ def render(text: Column, kept: Column, templates: dict[int, str]) -> Column:
         F.array_join(F.transform(F.sequence(F.lit(0), n), piece), ""))
 
 
+def render_once(text: Column, kept: Column, templates: dict[int, str]) -> Column:
+    """:func:`render` with ``kept`` evaluated once."""
+    return let(kept, lambda k: render(text, k, templates))
+
+
 def _rules_df(spark: SparkSession, rules: list[dict]) -> DataFrame:
     schema = T.StructType([
         T.StructField("rule_no", T.IntegerType()), T.StructField("action", T.StringType()),
@@ -197,9 +243,13 @@ class RuleSet:
     def tag_rule_nos(self) -> list[int]:
         return [int(r["rule_no"]) for r in self.rules if r["action"] == "tag"]
 
-    def annotate(self, zones: DataFrame, text_col: str = "text", keep_raw: bool = False) -> DataFrame:
-        """Add ``kept`` (resolved matches, tags and masks) and optionally ``raw`` arrays."""
-        raw = raw_matches(F.col(text_col), self.rules)
+    def annotate(self, zones: DataFrame, text_col: str = "text", keep_raw: bool = False,
+                 xml_text: bool = True) -> DataFrame:
+        """Add ``kept`` (resolved matches, tags and masks) and optionally ``raw`` arrays.
+
+        ``xml_text``: the text came from the XML parser, so it holds no control characters.
+        """
+        raw = raw_matches(F.col(text_col), self.rules, markers_possible=not xml_text)
         out = zones.withColumn("raw", raw).withColumn("kept", resolve_overlaps(F.col("raw")))
         return out if keep_raw else out.drop("raw")
 
@@ -225,8 +275,8 @@ class RuleSet:
 
     def rendered(self, annotated: DataFrame, text_col: str = "text") -> Column:
         tags = F.filter("kept", lambda m: self.is_tag(m["rule_no"]))
-        return render(F.col(text_col), tags, {k: v for k, v in self.templates.items()
-                                              if k in set(self.tag_rule_nos)})
+        return render_once(F.col(text_col), tags, {k: v for k, v in self.templates.items()
+                                                   if k in set(self.tag_rule_nos)})
 
     def raw_counts(self, annotated_with_raw: DataFrame) -> DataFrame:
         """Raw matches per rule, counting every full-match span with a guarded end.

@@ -89,7 +89,7 @@ def scoped_candidates(parsed: DataFrame, rs: RuleSet) -> DataFrame:
         else F.create_map().cast("map<int,int>")
 
     def zone_cands(z):
-        kept = F.filter(resolve_overlaps(raw_matches(z["text"], rs.rules)),
+        kept = F.filter(resolve_overlaps(raw_matches(z["text"], rs.rules, markers_possible=False)),
                         lambda m: rs.is_tag(m["rule_no"]))
         cell = _is_cell(z)
         return F.transform(kept, lambda m: F.struct(
