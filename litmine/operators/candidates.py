@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from litmine.functions.arrays import let
 from litmine.sources.rules import collect_rules
 
 # Characters a guarded match may not touch on either side.
@@ -80,15 +81,6 @@ def full_pattern(rule: dict) -> str:
     return rf"^(?:{rule['pattern']})$"
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Spark does not share repeated subexpressions inside lambda functions, so an
-    expensive array referenced several times would be recomputed each time.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 # Marker characters that cannot occur in XML text (XML 1.0 forbids U+0000 and U+0001).
 BEGIN_MARK = "\u0000"
 END_MARK = "\u0001"

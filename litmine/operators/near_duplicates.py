@@ -14,9 +14,12 @@ With 12 bands of 4 rows, a pair with Jaccard 0.9 is missed with probability
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litmine.functions.arrays import let
+from litmine.session import checkpointed
+
 SHINGLE_WORDS = 5
 BANDS = 12
 ROWS = 4
@@ -25,11 +28,14 @@ REPORT_THRESHOLD = 0.8
 
 def shingle_sets(texts: DataFrame, key_cols: list[str]) -> DataFrame:
     """Distinct 64-bit hashes of the 5-word shingles of each text (texts under 5 words: none)."""
+    def shingles(words: Column) -> Column:
+        n = F.size(words) - SHINGLE_WORDS
+        return F.when(n >= 0, F.transform(
+            F.sequence(F.lit(0), F.greatest(n, F.lit(0))),
+            lambda i: F.xxhash64(F.array_join(F.slice(words, i + 1, SHINGLE_WORDS), " "))))
+
     words = F.filter(F.split(F.lower(F.col("text")), r"\s+"), lambda w: w != "")
-    n = F.size(words) - SHINGLE_WORDS
-    shingles = F.when(n >= 0, F.transform(F.sequence(F.lit(0), F.greatest(n, F.lit(0))),
-                                         lambda i: F.xxhash64(F.array_join(F.slice(words, i + 1, SHINGLE_WORDS), " "))))
-    return (texts.select(*key_cols, F.array_distinct(shingles).alias("sh"))
+    return (texts.select(*key_cols, F.array_distinct(let(words, shingles)).alias("sh"))
             .where(F.size("sh") > 0))
 
 
@@ -42,7 +48,8 @@ def minhash_signatures(shingles: DataFrame, key_cols: list[str]) -> DataFrame:
 def near_duplicate_pairs(texts: DataFrame, threshold: float = REPORT_THRESHOLD) -> DataFrame:
     """Pairs of (path, record_no) whose shingle sets have Jaccard >= threshold, smaller key first."""
     keys = ["path", "record_no"]
-    sh = shingle_sets(texts, keys)
+    # Shingle hashes feed three branches; write them once instead of re-reading the texts.
+    sh = checkpointed(shingle_sets(texts, keys))
     sig = minhash_signatures(sh, keys)
     bands = sig.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * ROWS + r}") for r in range(ROWS)]).alias("bh"))

@@ -24,9 +24,9 @@ registry snapshot.
 
 Carry looks recursive, but the first accepted candidate of a database in a
 scope cannot have used carry, so carry equals "some earlier *seed* exists",
-where a seed passes without carry.  That is a grouped minimum plus a join
-(skew-safe: partial aggregation, and AQE splits a hot key on the join)
-instead of a sequential loop.
+where a seed passes without carry.  That is the minimum seed position over a
+window partitioned by (document, scope, db) instead of a sequential loop; a
+partition never outgrows one scope of one document.
 
 Outcomes are ``accepted``, ``rejected`` or ``unresolved`` (the check could not
 be made: untyped section, bad window size, missing ``sec``, empty id, short
@@ -36,7 +36,7 @@ reason names the first check that decided.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litmine.functions.ids import ALLOW_LISTED_DOI_PREFIX, doi_prefix, normalize_id
@@ -84,15 +84,14 @@ def add_lookups(cands: DataFrame, registry: DataFrame, cache_latest_df: DataFram
     keys = registry_keys(registry)
     domains = broadcast_if_small(registry_domains(registry).withColumn("reg_known", F.lit(True)), MAX_DOMAINS)
     out = cands.join(domains, "domain", "left").withColumn("reg_known", F.coalesce("reg_known", F.lit(False)))
-    non_doi = keys.where(F.col("domain") != "doi").select(
-        F.col("domain").alias("_rd"), F.col("reg_id").alias("_rid"), F.lit(True).alias("reg_hit"))
-    out = out.join(non_doi, (out.domain == non_doi._rd) & (out.norm_id == non_doi._rid)
-                   & F.coalesce(out.db != "doi", F.lit(True)), "left").drop("_rd", "_rid")
-    out = out.withColumn("reg_hit", F.coalesce("reg_hit", F.lit(False)))
-    doi_keys = keys.where(F.col("domain") == "doi").select(
-        F.col("reg_id").alias("_did"), F.lit(True).alias("doi_registered"))
-    out = out.join(doi_keys, (out.norm_id == doi_keys._did) & (out.db == "doi"), "left").drop("_did")
-    out = out.withColumn("doi_registered", F.coalesce("doi_registered", F.lit(False)))
+    # One registry join serves both checks: DOIs are looked up in the doi
+    # domain whatever their rule says, other ids in their own domain.
+    reg = keys.select(F.col("domain").alias("_rd"), F.col("reg_id").alias("_rid"), F.lit(True).alias("_hit"))
+    lookup_domain = F.when(out.db == "doi", F.lit("doi")).otherwise(out.domain)
+    out = out.join(reg, (lookup_domain == reg._rd) & (out.norm_id == reg._rid), "left").drop("_rd", "_rid")
+    is_doi = F.coalesce(F.col("db") == "doi", F.lit(False))
+    out = (out.withColumn("reg_hit", ~is_doi & F.coalesce("_hit", F.lit(False)))
+           .withColumn("doi_registered", is_doi & F.coalesce("_hit", F.lit(False))).drop("_hit"))
     out = out.withColumn("doi_prefix", F.when(F.col("db") == "doi", doi_prefix("norm_id")))
     if prefixes is not None:
         bl = broadcast_if_small(prefixes.select(F.col("prefix").alias("_bp")).distinct()
@@ -163,8 +162,11 @@ def decide(cands: DataFrame, group_cols: list[str], scope_col: str, order_col: s
     seed = base & (~ctx_needed | (F.col("_cue") == "pass"))
     staged = staged.withColumn("_seed", seed).withColumn("_dbk", F.coalesce("db", F.lit(NULL_KEY)))
     keys = group_cols + [scope_col, "_dbk"]
-    first_seed = (staged.where("_seed").groupBy(*keys).agg(F.min(order_col).alias("_first_seed")))
-    staged = staged.join(first_seed, keys, "left")
+    # First seed per (document, scope, db): a whole-partition minimum, so one
+    # shuffle on small rows and no second pass over the input.  A partition is
+    # bounded by one document's scope.
+    staged = staged.withColumn(
+        "_first_seed", F.min(F.when(F.col("_seed"), F.col(order_col))).over(Window.partitionBy(*keys)))
     carry = F.coalesce(F.col("_first_seed") < F.col(order_col), F.lit(False))
     staged = staged.withColumn("carry", carry)
     ctx_status = (F.when(carry_kind & F.col("carry"), "pass").when(~ctx_needed, "pass")
@@ -220,14 +222,20 @@ def tagged_candidates_with_cues(parsed: DataFrame) -> DataFrame:
 
 
 def validate_parsed(parsed: DataFrame, registry: DataFrame, cache_latest_df: DataFrame | None,
-                    prefixes: DataFrame | None, on_unavailable: str = "unresolved") -> DataFrame:
-    """Verdict per candidate of parsed tagged documents (each document row on its own)."""
+                    prefixes: DataFrame | None, on_unavailable: str = "unresolved",
+                    key: str = "doc_uid") -> DataFrame:
+    """Verdict per candidate of parsed tagged documents (each document row on its own).
+
+    ``key`` identifies a document row: ``doc_uid`` when every row counts,
+    ``doc_key`` when rows were already reduced to one version per key.
+    """
     cands = tagged_candidates_with_cues(parsed)
     cands = add_lookups(cands, registry, cache_latest_df, prefixes)
-    return decide(cands, ["doc_uid"], "scope_no", "scope_begin", on_unavailable)
+    return decide(cands, [key], "scope_no", "scope_begin", on_unavailable)
 
 
-def render_markup(docs_with_markup: DataFrame, verdicts: DataFrame, tag: str = "z:acc") -> DataFrame:
+def render_markup(docs_with_markup: DataFrame, verdicts: DataFrame, tag: str = "z:acc",
+                  key: str = "doc_uid") -> DataFrame:
     """Rewrite documents with verdicts.
 
     Accepted candidates become ``<tag db="DB" ids="SURFACE">SURFACE</tag>``
@@ -241,9 +249,9 @@ def render_markup(docs_with_markup: DataFrame, verdicts: DataFrame, tag: str = "
                                   "surface", "surface")) \
         .when(F.col("status") == "rejected", F.col("surface"))
     edits = (verdicts.where((F.col("status") != "unresolved") & (F.col("m_end") >= 0))
-             .select("doc_uid", F.struct("m_start", "m_end", repl.alias("repl")).alias("e"))
-             .groupBy("doc_uid").agg(F.array_sort(F.collect_list("e")).alias("edits")))
-    joined = docs_with_markup.join(edits, "doc_uid", "left")
+             .select(key, F.struct("m_start", "m_end", repl.alias("repl")).alias("e"))
+             .groupBy(key).agg(F.array_sort(F.collect_list("e")).alias("edits")))
+    joined = docs_with_markup.join(edits, key, "left")
     edits_col = F.coalesce(F.col("edits"), F.array())
     n = F.size(edits_col)
     mk = F.col("markup")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from litmine.functions.ids import normalize_id
 from litmine.operators.candidates import RuleSet, raw_matches, resolve_overlaps
 from litmine.operators.validate import add_lookups, cue_window, decide
-from litmine.session import broadcast_if_small, new_run_dir, read_table
+from litmine.session import broadcast_if_small, checkpointed, new_run_dir, read_table
 from litmine.sources.lookups import cache_latest, load_doi_prefixes, load_validation_cache
 from litmine.sources.rules import load_rules
 from litmine.sources.xml_records import read_xml_records
@@ -68,9 +68,13 @@ def _is_cell(z: Column) -> Column:
     return (z["kind"] == "table_cell") & z["table_no"].isNotNull() & z["table_offset"].isNotNull()
 
 
-def scoped_candidates(parsed: DataFrame, rs: RuleSet) -> DataFrame:
+def scoped_candidates(parsed: DataFrame, rs: RuleSet, record_rows: bool = False) -> DataFrame:
     """Tag candidates of top-level zones with their scope and cue flag, one row each.
 
+    With ``record_rows`` a well-formed record without candidates still gives
+    one row (candidate columns null), so the record list and the candidates
+    come out of one pass.
+
     A zone is a scope, except that the top-level cells of one table form a
     single scope (cell texts joined by one space in document order).  The cue
     window is cut from the scope text inside the record row.
@@ -104,7 +108,8 @@ def scoped_candidates(parsed: DataFrame, rs: RuleSet) -> DataFrame:
 
     rows = (parsed.where("ok").withColumn("_tops", tops).withColumn("_tables", tables)
             .select("path", "record_no", "article_id",
-                    F.explode(F.flatten(F.transform("_tops", zone_cands))).alias("c")))
+                    (F.explode_outer if record_rows else F.explode)(
+                        F.flatten(F.transform("_tops", zone_cands))).alias("c")))
     out = rows.select("path", "record_no", "article_id", "c.*")
     # Cue patterns are rule constants: one precompiled regex per rule, on flat rows.
     cue = F.lit(False)
@@ -113,16 +118,27 @@ def scoped_candidates(parsed: DataFrame, rs: RuleSet) -> DataFrame:
             cue = F.when(F.col("rule_no") == k, F.col("window").rlike(r["cue"])).otherwise(cue)
     out = out.withColumn("cue_hit", F.when(F.col("window").isNull(), F.lit(None).cast("boolean"))
                          .otherwise(cue)).drop("window")
-    return out.join(rs.table.drop("action"), "rule_no")
+    return out.join(rs.table.drop("action"), "rule_no", "left" if record_rows else "inner")
 
 
 def validated_article_candidates(parsed: DataFrame, rs: RuleSet, registry: DataFrame,
                                  cache_latest_df: DataFrame | None, prefixes: DataFrame | None,
                                  latest_only: bool = True) -> DataFrame:
-    """Verdict per candidate of each article's last record (before the stop list)."""
-    cands = scoped_candidates(parsed, rs)
+    """Verdict per candidate of each article's last record (before the stop list).
+
+    Candidates and the list of well-formed records come from one pass, written
+    once as a reliable checkpoint (small rows: no record text), so choosing
+    each article's last record does not parse the records a second time.
+    """
     if latest_only:
-        cands = only_latest(cands, parsed)
+        rows = checkpointed(scoped_candidates(parsed, rs, record_rows=True))
+        latest = (rows.where(F.col("article_id").isNotNull()).groupBy("article_id")
+                  .agg(F.max(F.struct("path", "record_no")).alias("k"))
+                  .select("article_id", "k.path", "k.record_no"))
+        cands = rows.where(F.col("rule_no").isNotNull()).join(latest, ["article_id", "path", "record_no"],
+                                                              "left_semi")
+    else:
+        cands = scoped_candidates(parsed, rs)
     cands = (cands.withColumn("outside", F.lit(False))
              .withColumn("norm_id", normalize_id("db", "surface")))
     cands = add_lookups(cands, registry, cache_latest_df, prefixes)

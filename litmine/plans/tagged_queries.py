@@ -20,7 +20,7 @@ from litmine.sources.lookups import (
     cache_latest, load_doi_prefixes, load_validation_cache, registry_domains, registry_keys,
 )
 from litmine.sources.tagged import (
-    READ_TAGGED_COLUMNS, candidate_rows, latest_versions, parse_tagged, scope_rows, with_doc_uid,
+    READ_TAGGED_COLUMNS, candidate_rows, latest_versions, parse_tagged, scope_rows, with_doc_uid, with_key_uid,
 )
 
 # Largest number of databases whose distinct ids are counted exactly.
@@ -42,13 +42,14 @@ def all_rows(spark: SparkSession, d: str, keep_markup: bool = False) -> DataFram
 
 
 def latest_rows(spark: SparkSession, d: str, keep_markup: bool = False) -> DataFrame:
-    """The latest version of each doc_key, parsed."""
-    return parse_tagged(with_doc_uid(latest_versions(read_table(spark, d, "tagged_docs"))), keep_markup)
+    """The latest version of each doc_key, parsed (doc_key identifies a row)."""
+    return parse_tagged(with_key_uid(latest_versions(read_table(spark, d, "tagged_docs"))), keep_markup)
 
 
-def verdicts_of(parsed: DataFrame, lk: Lookups) -> DataFrame:
+def verdicts_of(parsed: DataFrame, lk: Lookups, key: str = "doc_uid") -> DataFrame:
+    """Verdicts of parsed rows; ``key`` is doc_uid for every row, doc_key for latest versions."""
     cands = add_lookups(tagged_candidates_with_cues(parsed), lk.registry, lk.cache, lk.prefixes)
-    return decide(cands, ["doc_uid"], "scope_no", "scope_begin")
+    return decide(cands, [key], "scope_no", "scope_begin")
 
 
 def _nonempty(c: str):
@@ -90,15 +91,15 @@ def q_validate_mentions(spark: SparkSession, d: str) -> DataFrame:
 def run_validator(spark: SparkSession, tagged_docs: DataFrame, lk: Lookups, out_dir: str) -> dict[str, str]:
     """The validator job: latest version per document, verdicts, mention table and validated markup."""
     paths = {k: os.path.join(out_dir, k) for k in ("parsed", "mentions", "markup")}
-    parse_tagged(with_doc_uid(latest_versions(tagged_docs)), keep_markup=True).write.parquet(paths["parsed"])
+    parse_tagged(with_key_uid(latest_versions(tagged_docs)), keep_markup=True).write.parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
-    v = verdicts_of(parsed.drop("markup"), lk)
+    v = verdicts_of(parsed.drop("markup"), lk, key="doc_key")
     (v.select("doc_uid", "doc_key", "cand_no", "db", "surface", "norm_id", "section", "status", "reason",
               "domain", "m_start", "m_end")
      .write.parquet(paths["mentions"]))
     mentions = spark.read.parquet(paths["mentions"])
-    render_markup(parsed.select("doc_uid", "doc_key", "received_at", "markup"), mentions).write.parquet(
-        paths["markup"])
+    render_markup(parsed.select("doc_uid", "doc_key", "received_at", "markup"), mentions,
+                  key="doc_key").write.parquet(paths["markup"])
     return paths
 
 
@@ -110,7 +111,7 @@ def q_validate_tagged_documents(spark: SparkSession, d: str) -> DataFrame:
 
 
 def latest_verdicts(spark: SparkSession, d: str) -> DataFrame:
-    return verdicts_of(latest_rows(spark, d), Lookups(spark, d))
+    return verdicts_of(latest_rows(spark, d), Lookups(spark, d), key="doc_key")
 
 
 def q_render_validated(spark: SparkSession, d: str) -> DataFrame:

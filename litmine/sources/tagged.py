@@ -249,12 +249,19 @@ def parse_tagged(docs: DataFrame, keep_markup: bool = False, element: str = CAND
 def with_doc_uid(tagged_docs: DataFrame) -> DataFrame:
     """Give every document row (versions and exact repeats alike) its own id.
 
-    The id is assigned right after the scan, before any shuffle, so a retried
-    task recomputes the same ids from the same input split.
+    Use it right after a scan, before any shuffle: a retried task then reads
+    the same split in the same order and recomputes the same ids.  Rows that
+    come out of a shuffle (such as :func:`latest_versions`) are keyed by
+    ``doc_key`` instead; see :func:`with_key_uid`.
     """
     return tagged_docs.withColumn("doc_uid", F.monotonically_increasing_id())
 
 
+def with_key_uid(tagged_docs: DataFrame) -> DataFrame:
+    """An informational ``doc_uid`` for rows already unique per doc_key (never used as a key)."""
+    return tagged_docs.withColumn("doc_uid", F.xxhash64("doc_key"))
+
+
 def latest_versions(tagged_docs: DataFrame) -> DataFrame:
     """Per doc_key the row with the latest received_at (ties: greatest markup)."""
     best = F.max(F.struct("received_at", "markup")).alias("best")
