@@ -161,7 +161,8 @@ def q_build_doi_blacklist(spark: SparkSession, d: str) -> DataFrame:
     bl = ranked.where(F.col("data") == 0).select("prefix", "non_data", "data", F.col("rank").cast("int"))
     bl.write.parquet(os.path.join(run, "blacklist"))
     bl = spark.read.parquet(os.path.join(run, "blacklist"))
-    blacklist_lines(bl).coalesce(1).orderBy("rank").select("line").write.text(os.path.join(run, "blacklist_file"))
+    # The blacklist is bounded by k lines: sort, then one ordered file with the header first.
+    blacklist_lines(bl).orderBy("rank").coalesce(1).select("line").write.text(os.path.join(run, "blacklist_file"))
     return bl
 
 

@@ -214,19 +214,23 @@ def _arrow_type(dt):
             T.BooleanType: pa.bool_(), T.TimestampType: pa.timestamp("us", tz="UTC")}[type(dt)]
 
 
-def parse_tagged(docs: DataFrame, keep_markup: bool = False, element: str = CANDIDATE_ELEMENT) -> DataFrame:
-    """Add ``sents``, ``scopes`` and ``cands`` arrays to each document row.
+def parse_tagged(docs: DataFrame, keep_markup: bool = False, element: str = CANDIDATE_ELEMENT,
+                 with_sentences: bool = False) -> DataFrame:
+    """Add ``scopes`` and ``cands`` arrays (and ``sents`` on request) to each document row.
 
     ``docs`` needs doc_uid (long), doc_key, received_at and markup; markup is
-    passed through only when ``keep_markup`` (for rewriting).
+    passed through only when ``keep_markup`` (for rewriting).  Sentence texts
+    repeat the scope texts, so they travel only when asked for.
     """
     ship_package(docs.sparkSession)
+    docs = spread(docs, "doc_uid")
     fields = [T.StructField("doc_uid", T.LongType()), T.StructField("doc_key", T.StringType()),
               T.StructField("received_at", T.TimestampType())]
     if keep_markup:
         fields.append(T.StructField("markup", T.StringType()))
-    fields += [T.StructField("sents", T.ArrayType(SENT_TYPE)), T.StructField("scopes", T.ArrayType(SCOPE_TYPE)),
-               T.StructField("cands", T.ArrayType(CAND_TYPE))]
+    if with_sentences:
+        fields.append(T.StructField("sents", T.ArrayType(SENT_TYPE)))
+    fields += [T.StructField("scopes", T.ArrayType(SCOPE_TYPE)), T.StructField("cands", T.ArrayType(CAND_TYPE))]
     schema = T.StructType(fields)
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in fields])
 
@@ -236,6 +240,8 @@ def parse_tagged(docs: DataFrame, keep_markup: bool = False, element: str = CAND
             rows = []
             for i, markup in enumerate(cols["markup"]):
                 r = scan_document(markup or "", element)
+                if not with_sentences:
+                    del r["sents"]
                 r.update(doc_uid=cols["doc_uid"][i], doc_key=cols["doc_key"][i],
                          received_at=cols["received_at"][i])
                 if keep_markup:
@@ -246,6 +252,17 @@ def parse_tagged(docs: DataFrame, keep_markup: bool = False, element: str = CAND
     return docs.select("doc_uid", "doc_key", "received_at", "markup").mapInArrow(run, schema)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it has fewer partitions than the session's shuffle setting.
+
+    The Python pass is CPU-bound per document; a small input file read as one
+    partition would otherwise run it on one core.  Large inputs already have
+    enough splits and are left as they are.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key) if df.rdd.getNumPartitions() < n else df
+
+
 def with_doc_uid(tagged_docs: DataFrame) -> DataFrame:
     """Give every document row (versions and exact repeats alike) its own id.
 
