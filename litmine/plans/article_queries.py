@@ -347,7 +347,8 @@ def q_upsert_article_mentions(spark: SparkSession, d: str) -> DataFrame:
     inputs = CitationInputs(spark, d)
     run = new_run_dir(spark, "upsert_article_mentions")
     target = None
-    for i, p in enumerate(paths):
+    # The last load is applied twice: re-running a load must not change the table.
+    for i, p in enumerate(paths + paths[-1:]):
         one = files.where(F.col("path") == p)
         target = upsert_by_article(spark, one, inputs, target, os.path.join(run, f"v{i:05d}"))
     if target is None:

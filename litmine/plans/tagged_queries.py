@@ -254,7 +254,8 @@ def q_approx_distinct_ids(spark: SparkSession, d: str) -> DataFrame:
     approx = c.groupBy("db").agg(F.count("*").alias("candidates"),
                                  F.approx_count_distinct("norm_id", 0.01).alias("approx"))
     small = approx.where(F.col("approx") <= 2 * EXACT_DISTINCT_LIMIT).select("db")
-    exact = (c.join(F.broadcast(small), "db").groupBy("db").agg(F.count_distinct("norm_id").alias("exact")))
+    exact = (c.join(broadcast_if_small(small, 100_000), "db").groupBy("db")
+             .agg(F.count_distinct("norm_id").alias("exact")))
     return (approx.join(exact, "db", "left")
             .select("db", "candidates", F.coalesce("exact", "approx").cast("double").alias("approx_ids")))
 
