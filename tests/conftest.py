@@ -5,13 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from litmine.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(master="local[*]", shuffle_partitions=8)
-    yield s
+    from litmine.session import build_session
+    return build_session(master="local[*]", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")
