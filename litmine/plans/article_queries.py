@@ -270,12 +270,25 @@ def q_db_citation_counts(spark: SparkSession, d: str) -> DataFrame:
                                F.count_distinct("article_id").alias("articles"))
 
 
+TOP_K = 10
+TOP_K_SALT_BUCKETS = 64
+
+
 def q_top_cited_records(spark: SparkSession, d: str) -> DataFrame:
-    """Ten most cited records per db (a top-k report: the limit is the feature)."""
+    """Ten most cited records per db (a top-k report: the limit is the feature).
+
+    Two-stage top-k: the best ten per (db, hash bucket of the record) first,
+    then per db over at most buckets x 10 rows, so one dominant database is
+    still ranked by many tasks.
+    """
     per_rec = citations_frame(spark, d).groupBy("db", "norm_id").agg(
         F.count_distinct("article_id").alias("articles"), F.sum("mentions").cast("long").alias("mentions"))
-    w = Window.partitionBy("db").orderBy(F.desc("articles"), F.desc("mentions"), F.asc("norm_id"))
-    return (per_rec.withColumn("rank", F.row_number().over(w)).where("rank <= 10")
+    order = [F.desc("articles"), F.desc("mentions"), F.asc("norm_id")]
+    salted = per_rec.withColumn("_b", F.abs(F.xxhash64("norm_id")) % TOP_K_SALT_BUCKETS)
+    stage1 = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("db", "_b").orderBy(*order)))
+              .where(F.col("_r") <= TOP_K))
+    return (stage1.withColumn("rank", F.row_number().over(Window.partitionBy("db").orderBy(*order)))
+            .where(F.col("rank") <= TOP_K)
             .select("db", F.col("rank").cast("int").alias("rank"), "norm_id", "articles", "mentions"))
 
 

@@ -199,15 +199,17 @@ def citations_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     return citation_links(filter_blacklist(mentions, inputs.stop_list))
 
 
-def run_article_citations(spark: SparkSession, xml_files: DataFrame, inputs: CitationInputs,
-                          out_dir: str) -> dict[str, str]:
+def run_article_citations(spark: SparkSession, xml_files: DataFrame | None, inputs: CitationInputs,
+                          out_dir: str, records: DataFrame | None = None) -> dict[str, str]:
     """The citation job: writes parsed records, rejects, zones, candidates, mentions and links.
 
+    Input is either a table of dump files (``xml_files``) or records already
+    cut from files on storage (``records``, see ``read_xml_records_from_files``).
     Links are written partitioned by db.  Returns the output paths.
     """
     paths = {k: os.path.join(out_dir, k) for k in
              ("parsed", "rejects", "zones", "candidates", "mentions", "citations")}
-    recs = read_xml_records(xml_files, default_partitions(spark))
+    recs = records if records is not None else read_xml_records(xml_files, default_partitions(spark))
     parse_articles(recs).write.mode("overwrite").parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
     (parsed.where(~F.col("ok")).select("path", "record_no", "article_id", "error")
