@@ -252,16 +252,19 @@ def render_markup(docs_with_markup: DataFrame, verdicts: DataFrame, tag: str = "
              .select(key, F.struct("m_start", "m_end", repl.alias("repl")).alias("e"))
              .groupBy(key).agg(F.array_sort(F.collect_list("e")).alias("edits")))
     joined = docs_with_markup.join(edits, key, "left")
-    edits_col = F.coalesce(F.col("edits"), F.array())
-    n = F.size(edits_col)
-    mk = F.col("markup")
+    out = apply_edits(F.col("markup"), F.coalesce(F.col("edits"), F.array()))
+    return joined.select("doc_uid", "doc_key", "received_at", out.alias("markup_out"))
+
+
+def apply_edits(text: Column, edits: Column) -> Column:
+    """Replace the spans [m_start, m_end) of ``text`` by ``repl``; ``edits`` is sorted and non-overlapping."""
+    n = F.size(edits)
 
     def piece(i):
-        prev_end = F.when(i == 0, F.lit(0)).otherwise(F.element_at(edits_col, i)["m_end"])
-        nxt = F.when(i == n, F.length(mk)).otherwise(F.element_at(edits_col, i + 1)["m_start"])
-        cur = F.element_at(edits_col, F.least(i + 1, F.greatest(n, F.lit(1))))
-        return F.concat(F.substring(mk, prev_end + 1, nxt - prev_end),
+        prev_end = F.when(i == 0, F.lit(0)).otherwise(F.element_at(edits, i)["m_end"])
+        nxt = F.when(i == n, F.length(text)).otherwise(F.element_at(edits, i + 1)["m_start"])
+        cur = F.element_at(edits, F.least(i + 1, F.greatest(n, F.lit(1))))
+        return F.concat(F.substring(text, prev_end + 1, nxt - prev_end),
                         F.when(i < n, cur["repl"]).otherwise(F.lit("")))
 
-    out = F.when(n == 0, mk).otherwise(F.array_join(F.transform(F.sequence(F.lit(0), n), piece), ""))
-    return joined.select("doc_uid", "doc_key", "received_at", out.alias("markup_out"))
+    return F.when(n == 0, text).otherwise(F.array_join(F.transform(F.sequence(F.lit(0), n), piece), ""))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from litmine.functions.ids import doi_prefix, lookup_url
 from litmine.operators import zones as Z
 from litmine.operators.candidates import RuleSet
-from litmine.operators.validate import cue_match, cue_window
+from litmine.operators.validate import apply_edits, cue_match, cue_window
 from litmine.plans.citations import (
     CITATION_COLUMNS, CitationInputs, accepted_mentions, article_database_citations, citation_links,
     citation_verdicts, citations_frame, default_partitions, filter_blacklist, latest_records,
@@ -381,3 +381,25 @@ def q_apply_annotator(spark: SparkSession, d: str) -> DataFrame:
     zones = Z.extract_zones(parsed_articles(spark, d)).select("path", "record_no", "zone_no", "text")
     return apply_annotator(zones, "text", wrap_digit_runs).select(
         "path", "record_no", "zone_no", "annotated", "error")
+
+
+def q_validated_zone_markup(spark: SparkSession, d: str) -> DataFrame:
+    """Each top-level zone of an article's last record with its accepted citations tagged.
+
+    Accepted candidates become ``<z:acc db="DB" ids="SURFACE">SURFACE</z:acc>``
+    (after the stop list); everything else stays plain zone text.  Edits are
+    gathered per zone (small rows) and joined to the zone texts.
+    """
+    inputs = CitationInputs(spark, d)
+    parsed = parsed_articles(spark, d)
+    verdicts = citation_verdicts(spark, d, parsed=parsed, inputs=inputs)
+    accepted = filter_blacklist(verdicts.where(F.col("status") == "accepted"), inputs.stop_list)
+    edits = (accepted.select("path", "record_no", "zone_no", F.struct(
+        F.col("begin").alias("m_start"), F.col("end").alias("m_end"),
+        F.format_string('<z:acc db="%s" ids="%s">%s</z:acc>', "db", "surface", "surface").alias("repl")).alias("e"))
+        .groupBy("path", "record_no", "zone_no").agg(F.array_sort(F.collect_list("e")).alias("edits")))
+    zones = only_latest(Z.explode_zones(parsed).where(F.col("parent_zone_no").isNull())
+                        .select("path", "record_no", "article_id", "zone_no", "text"), parsed)
+    out = zones.join(edits, ["path", "record_no", "zone_no"], "left")
+    return out.select("path", "record_no", "article_id", "zone_no",
+                      apply_edits(F.col("text"), F.coalesce("edits", F.array())).alias("markup"))

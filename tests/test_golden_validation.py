@@ -136,3 +136,15 @@ def test_document_without_candidates_is_unchanged(spark, lookups):
           + "</text></SecTag></article>"
     rendered, v = run(spark, lookups, [doc])
     assert rendered["D0"] == doc and not v
+
+
+def test_apply_edits_round_trip(spark):
+    from litmine.operators.validate import apply_edits
+    import re as _re
+    text = "see AB123456 and PF00001, then 10.1234/x."
+    edits = [(4, 12, '<z:acc db="gen" ids="AB123456">AB123456</z:acc>'),
+             (17, 24, '<z:acc db="pfam" ids="PF00001">PF00001</z:acc>')]
+    df = spark.createDataFrame([(text, edits)], "text string, edits array<struct<m_start:int,m_end:int,repl:string>>")
+    out = df.select(apply_edits(F.col("text"), F.col("edits")).alias("m")).first()["m"]
+    assert _re.sub(r"<[^>]+>", "", out) == text
+    assert out.count("<z:acc") == 2
