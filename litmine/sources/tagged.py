@@ -215,15 +215,18 @@ def _arrow_type(dt):
 
 
 def parse_tagged(docs: DataFrame, keep_markup: bool = False, element: str = CANDIDATE_ELEMENT,
-                 with_sentences: bool = False) -> DataFrame:
+                 with_sentences: bool = False, spread_input: bool = True) -> DataFrame:
     """Add ``scopes`` and ``cands`` arrays (and ``sents`` on request) to each document row.
 
     ``docs`` needs doc_uid (long), doc_key, received_at and markup; markup is
     passed through only when ``keep_markup`` (for rewriting).  Sentence texts
-    repeat the scope texts, so they travel only when asked for.
+    repeat the scope texts, so they travel only when asked for.  ``spread_input``
+    spreads a few-partition input over the cluster first (see :func:`spread`);
+    stream micro-batches, sized by the source, skip it.
     """
     ship_package(docs.sparkSession)
-    docs = spread(docs, "doc_uid")
+    if spread_input:
+        docs = spread(docs, "doc_uid")
     fields = [T.StructField("doc_uid", T.LongType()), T.StructField("doc_key", T.StringType()),
               T.StructField("received_at", T.TimestampType())]
     if keep_markup:
