@@ -27,15 +27,17 @@ def normalize_id(db, raw_id, empty_as_null: bool = True) -> Column:
 
     In order: unless ``db`` is ``doi``, cut at the first ``.`` (drops version
     suffixes such as ``.2``); drop one trailing ``)``; upper-case with full
-    Unicode rules.  No trimming.  An empty id gives null unless
-    ``empty_as_null`` is false.
+    Unicode rules.  No trimming.  An id that is or becomes empty (such as
+    ``.``) gives null unless ``empty_as_null`` is false.  Applying it twice
+    changes nothing, except that an id ending in two ``)`` loses one per pass.
     """
     db, raw_id = _col(db), _col(raw_id)
     cut = F.when(db.eqNullSafe(F.lit("doi")), raw_id).otherwise(F.substring_index(raw_id, ".", 1))
     unbracketed = F.regexp_replace(cut, r"\)$", "")
     if not empty_as_null:
         return F.upper(unbracketed)
-    return F.when(raw_id.isNull() | (raw_id == ""), F.lit(None).cast("string")).otherwise(F.upper(unbracketed))
+    normalized = F.upper(unbracketed)
+    return F.when(normalized.isNull() | (normalized == ""), F.lit(None).cast("string")).otherwise(normalized)
 
 
 def doi_prefix(doi) -> Column:
