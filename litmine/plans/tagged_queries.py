@@ -115,9 +115,14 @@ def latest_verdicts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def q_render_validated(spark: SparkSession, d: str) -> DataFrame:
-    parsed = all_rows(spark, d, keep_markup=True)
-    v = verdicts_of(parsed.drop("markup"), Lookups(spark, d))
-    return render_markup(parsed.select("doc_uid", "doc_key", "received_at", "markup"), v).select(
+    """Every tagged row rewritten with its verdicts.
+
+    Ids are assigned right after the scan, so the markup side needs no parse:
+    the documents are scanned again with the same ids and joined to their edits.
+    """
+    docs = with_doc_uid(read_table(spark, d, "tagged_docs"))
+    v = verdicts_of(parse_tagged(docs), Lookups(spark, d))
+    return render_markup(docs.select("doc_uid", "doc_key", "received_at", "markup"), v).select(
         "doc_key", "received_at", "markup_out")
 
 
