@@ -20,7 +20,7 @@ from litmine.plans.citations import (
     citation_verdicts, citations_frame, default_partitions, filter_blacklist, latest_records,
     parsed_articles, records, only_latest,
 )
-from litmine.session import new_run_dir, read_table
+from litmine.session import checkpointed, new_run_dir, read_table
 from litmine.sources.rules import load_rules
 from litmine.sources.xml_records import DOI_ID_PATTERN, first_match
 
@@ -228,7 +228,7 @@ def q_rule_hit_counts(spark: SparkSession, d: str) -> DataFrame:
 def q_funding_grant_mentions(spark: SparkSession, d: str) -> DataFrame:
     """Grant numbers in funding zones, accepted when their cue precedes them within the window."""
     rs = _ruleset(spark, d)
-    parsed = parsed_articles(spark, d)
+    parsed = checkpointed(parsed_articles(spark, d))
     zones = only_latest(Z.explode_zones(parsed).where("is_funding").select(*KEYS, "text"), parsed)
     ann = rs.annotate(zones)
     cands = rs.candidates(ann.select(*KEYS, "kept", "text"), KEYS + ["text"]).where(F.col("db") == "grant")
@@ -242,7 +242,7 @@ def q_reference_doi_prefixes(spark: SparkSession, d: str) -> DataFrame:
     """DOI prefixes found in reference lists, article titles and article-id elements."""
     rs = _ruleset(spark, d)
     recs = records(spark, d)
-    parsed = Z.parse_articles(recs)
+    parsed = checkpointed(Z.parse_articles(recs))
     latest = latest_records(parsed)
     zones = (Z.explode_zones(parsed).where(F.col("kind").isin("reference", "article_title"))
              .select(*KEYS, "text").join(latest, ["article_id", "path", "record_no"], "left_semi"))
@@ -391,7 +391,8 @@ def q_validated_zone_markup(spark: SparkSession, d: str) -> DataFrame:
     gathered per zone (small rows) and joined to the zone texts.
     """
     inputs = CitationInputs(spark, d)
-    parsed = parsed_articles(spark, d)
+    # Both the verdicts and the zone texts come from the parse: write it once.
+    parsed = checkpointed(parsed_articles(spark, d))
     verdicts = citation_verdicts(spark, d, parsed=parsed, inputs=inputs)
     accepted = filter_blacklist(verdicts.where(F.col("status") == "accepted"), inputs.stop_list)
     edits = (accepted.select("path", "record_no", "zone_no", F.struct(
