@@ -61,7 +61,8 @@ def read_xml_records_from_files(spark: SparkSession, path_glob: str,
     The files are read as text with ``</article>`` as the line separator, so a
     multi-gigabyte dump is split across tasks like any text file; each chunk
     keeps the text from its first ``<article `` on and gets the end tag back.
-    The chunk after a file's last separator has no end tag and is dropped.
+    The chunk after a file's last separator has no end tag and is dropped
+    (unless the file ends with the separator, which per-file byte counts tell).
 
     ``record_no`` is numbered without moving any record text: chunks are
     counted per input split (a tiny table, one row per split), the counts are
@@ -79,15 +80,24 @@ def read_xml_records_from_files(spark: SparkSession, path_glob: str,
         )
     )
     # Row order inside a split is file order; the id counts rows per task.
-    chunks = raw.withColumn("chunk_id", F.monotonically_increasing_id())
+    chunks = raw.withColumn("chunk_id", F.monotonically_increasing_id()).withColumn(
+        "nbytes", F.octet_length("value"))
     split_stats = chunks.groupBy("path", "block_start").agg(
-        F.min("chunk_id").alias("first_chunk"), F.max("chunk_id").alias("last_chunk"))
+        F.min("chunk_id").alias("first_chunk"), F.max("chunk_id").alias("last_chunk"),
+        F.sum("nbytes").alias("split_bytes"), F.count("*").alias("split_chunks"),
+        F.first("file_size").alias("file_size"))
     w = Window.partitionBy("path").orderBy("block_start")
-    split_stats = split_stats.withColumn("is_last_split", F.row_number().over(
-        Window.partitionBy("path").orderBy(F.desc("block_start"))) == 1)
+    # The chunk after a file's last separator has no end tag, unless the file
+    # ends with the separator: then chunks plus one separator each fill the file.
+    sep_bytes = len(END_TAG.encode("utf-8"))
+    per_file = Window.partitionBy("path")
+    split_stats = (split_stats
+                   .withColumn("is_last_split", F.col("block_start") == F.max("block_start").over(per_file))
+                   .withColumn("ends_with_tag", F.sum(F.col("split_bytes") + F.col("split_chunks") * sep_bytes)
+                               .over(per_file) == F.col("file_size"))
+                   .drop("split_bytes", "split_chunks", "file_size"))
     chunks = chunks.join(broadcast_if_small(split_stats, max_splits_broadcast), ["path", "block_start"])
-    # The trailing chunk of a file is not followed by a separator.
-    terminated = ~(F.col("is_last_split") & (F.col("chunk_id") == F.col("last_chunk")))
+    terminated = ~(F.col("is_last_split") & (F.col("chunk_id") == F.col("last_chunk")) & ~F.col("ends_with_tag"))
     starts = F.locate(START_TAG, F.col("value"))
     records = (
         chunks.where(terminated & (starts > 0))

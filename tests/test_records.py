@@ -48,3 +48,20 @@ def test_text_round_trip(spark):
     write_text(df, "pos", out)
     back = sorted(r["value"] for r in spark.read.text(out).collect())
     assert back == sorted(f"NN{i}" for i in range(100))
+
+
+def test_files_ending_with_end_tag_or_unclosed(spark):
+    # Small dump files made up for the test.
+    folder = tempfile.mkdtemp(prefix="litmine-test-")
+    contents = {"a.xml": '<article a="1">x</article>\n<article a="2">y</article>',
+                "b.xml": 'head<article a="3">z</article>tail<article a="4">unclosed',
+                "c.xml": '<article a="5">é</article>\n'}
+    for name, text in contents.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    got = sorted((os.path.basename(r["path"]), r["record_no"], r["xml"])
+                 for r in read_xml_records_from_files(spark, os.path.join(folder, "*.xml")).collect())
+    files = spark.createDataFrame(list(contents.items()), "path string, content string")
+    expected = sorted((r["path"], r["record_no"], r["xml"]) for r in read_xml_records(files).collect())
+    assert got == expected
+    assert len(got) == 4
