@@ -51,7 +51,7 @@ _DIGITS = re.compile(r"[0-9]+")
 
 
 def wrap_digit_runs() -> Callable[[str], str]:
-    """A reference annotator: wraps each run of ASCII digits in ``<n>..</n>``;
+    """An example annotator: wraps each run of ASCII digits in ``<n>..</n>``;
     refuses texts containing ``&``."""
     def f(text: str) -> str:
         if "&" in text:

@@ -11,7 +11,7 @@ METHODS = ["contextOnly", "onlineWithContext", "context", "noval", "online"]
 
 
 def sequential(cands):
-    """Reference loop: carry is set by every accepted candidate of the db in the scope."""
+    """Sequential loop: carry is set by every accepted candidate of the db in the scope."""
     seen, out = set(), []
     for c in cands:
         m = c["method"]

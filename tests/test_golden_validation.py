@@ -1,4 +1,4 @@
-"""The validator's reference assertions, run offline against small lookup tables."""
+"""Golden cases of the validator, run offline against small lookup tables."""
 
 import datetime as dt
 
