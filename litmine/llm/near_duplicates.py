@@ -29,6 +29,7 @@ from litmine.llm.common import WordHashes, gram_hashes, map_batches, mixed, row_
 
 _EMPTY = np.uint64(2**64 - 1)
 _SHINGLES_AT_ONCE = 1_000_000
+_CLASSES = 32
 
 
 def shingle_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
@@ -127,7 +128,7 @@ def _may_link(shared_a: Column, size_a: Column, shared_b: Column, size_b: Column
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the threshold."""
-    of = lambda side: sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}"))
+    of = lambda side: sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(of("a"), "a").join(of("b"), "b")
             .select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("all"))
@@ -212,24 +213,40 @@ def _linked_sets(docs: DataFrame, signed: DataFrame, width: int, percent: int) -
     groups = groups.withColumnRenamed("node", "set_id")
     lead_group = groups.select(F.col("set_id").alias("lead"), F.col("component").alias("lead_component"))
     placed = (led.join(groups, "set_id", "left").join(lead_group, "lead", "left")
-              .withColumn("component", F.coalesce("component", "set_id"))
-              .withColumn("lead_component", F.coalesce("lead_component", "lead")))
-    apart = placed.where("component <> lead_component")
-    other = placed.select("bucket", F.col("set_id").alias("b"), F.col("component").alias("other"),
-                          F.col("n_shingles").alias("bn"), F.col("shared").alias("bs"), "lead_component")
-    more = (apart.drop("lead_component").join(other, "bucket")
-            .where("component <> other and b <> lead and (other = lead_component or set_id < b)")
-            .where(_may_link(F.col("shared"), F.col("n_shingles"), F.col("bs"), F.col("bn"), percent))
+              .select("bucket", "set_id", "n_shingles", "lead", F.coalesce("component", "set_id").alias("component"),
+                      F.coalesce("lead_component", "lead").alias("lead_component")))
+    divided = placed.where("component <> lead_component").select("bucket").distinct()
+    placed = written(placed.join(divided, "bucket", "left_semi"), "buckets")
+    placed = placed.join(_class_counts(sets.join(placed.select("set_id").distinct(), "set_id", "left_semi")), "set_id")
+    apart = placed.where("component <> lead_component").drop("lead_component")
+    other = placed.select("bucket", F.col("set_id").alias("b"), F.col("component").alias("other"), "lead_component",
+                          F.col("n_shingles").alias("n_b"), *[F.col(f"class_{c}").alias(f"b_{c}") for c in range(_CLASSES)])
+    most = sum((F.least(f"class_{c}", f"b_{c}") for c in range(_CLASSES)), F.lit(0))
+    more = (apart.join(other, "bucket").where("component <> other and b <> lead and (other = lead_component or set_id < b)")
+            .where((100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))
+                   & ((100 + percent) * most >= percent * (F.col("n_shingles") + F.col("n_b"))))
             .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct())
     more = written(_confirmed(more, sets, percent), "links")
-    merged = connected(groups.select(F.col("component").alias("node"))
-                       .union(more.select(F.explode(F.array("a", "b")))).distinct(), _between(more, groups))
-    final = (groups.union(more.select(F.explode(F.array("a", "b")).alias("s")).join(groups, F.col("s") == F.col("set_id"), "left_anti")
-                          .distinct().select("s", "s"))
-             .join(merged.select(F.col("node").alias("component"), F.col("component").alias("final")), "component")
-             .select("set_id", "final"))
-    return (nodes.select(F.col("node").alias("set_id")).join(final, "set_id", "left")
-            .select("set_id", F.coalesce("final", "set_id").alias("component")))
+    ends = more.select(F.explode(F.array("a", "b")).alias("node"))
+    first = nodes.select(F.col("node").alias("set_id")).join(groups, "set_id", "left")
+    first = first.select("set_id", F.coalesce("component", "set_id").alias("component"))
+    if more.isEmpty():
+        return first
+    merged = connected(ends.union(groups.select("component")).distinct(), _between(more, groups))
+    return (first.join(merged.select(F.col("node").alias("component"), F.col("component").alias("last")), "component", "left")
+            .select("set_id", F.coalesce("last", "component").alias("component")))
+
+
+def _class_counts(sets: DataFrame) -> DataFrame:
+    """Per ``set_id``, how many shingles of each hash class it shares with any other of these sets, in ``class_0`` and so on.
+
+    Two sets can't have more shingles in common than the smaller count of each class, summed.
+    """
+    rows = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    common = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    at = F.pmod(F.col("shingle"), F.lit(_CLASSES))
+    return (rows.join(common, "shingle").groupBy("set_id")
+            .agg(*[F.count_if(at == c).cast("int").alias(f"class_{c}") for c in range(_CLASSES)]))
 
 
 def _between(links: DataFrame, groups: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from litmine.llm import decontamination, mixing, near_duplicates, quality, token_files
+from litmine.llm import decontamination, mixing, near_duplicates, quality, repeated_lines, sharding, token_counts, token_files, top_k
+from litmine.llm.common import written
 from litmine.session import new_run_dir, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -69,3 +70,39 @@ def token_id_files(spark: SparkSession, tables: str) -> DataFrame:
     path = new_run_dir(spark, "token-ids")
     token_files.write_token_ids(read_table(spark, tables, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_documents(spark, path)
+
+
+def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents without the lines that ten or more sources share."""
+    docs = read_table(spark, tables, "documents").withColumnRenamed("source", "site")
+    return (repeated_lines.without_boilerplate(docs, min_sites=10)
+            .select("doc_id", "site", "n_lines", "n_removed", "text"))
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a context of 2,048 tokens."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")),
+                                        tokenizer_file("word_bpe_49k.json"), new_run_dir(spark, "token-counts"), collapse_space=True)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 best inner products of every twentieth embedding with all others, in steps of 1/64."""
+    vectors = read_table(spark, tables, "embeddings").where("vec_id is not null and embedding is not null")
+    sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = written(vectors.where(sound).select("vec_id", whole.alias("vector"), F.monotonically_increasing_id().alias("row")), "top-k")
+    return top_k.top_inner_products(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in 16 shards of near-equal bytes; equal texts share a shard unless they outweigh one."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.monotonically_increasing_id().alias("row"))
+    docs = written(docs, "sharding")
+    total = docs.agg(F.sum("size")).first()[0] or 1
+    shards = sharding.kd_tree_shards(docs, [F.log2("size"), F.col("text_crc32")], F.col("size"), F.col("row"), total / 16)
+    return (sharding.with_slots(written(shards, "sharding"), F.col("row"))
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))

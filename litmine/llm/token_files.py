@@ -19,7 +19,6 @@ All but ``planes`` is the index: reading it leaves the planes untouched on disk.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -29,15 +28,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from litmine.llm.common import map_batches
+from litmine.llm.encoding import TextEncoder, encoder
 from litmine.session import ship_package
 
 _PIECE = pa.struct([("doc_id", pa.int64()), ("doc", pa.int64()), ("at", pa.int64()), ("n_ids", pa.int64())])
 _SCHEMA = ("part int, block long, first long, n_ids long, planes array<binary>, "
            "pieces array<struct<doc_id long, doc long, at long, n_ids long>>")
-_TEXT_AT_ONCE = 4_000_000
 
 
 def planes_of(ids: np.ndarray) -> list[bytes]:
@@ -52,21 +50,11 @@ def ids_of(planes: list[bytes]) -> np.ndarray:
     return np.stack([np.frombuffer(opener.decompress(p), np.uint8) for p in planes], axis=1).copy().view("<u4")[:, 0]
 
 
-def encoded(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
-    """``(doc_id, ids with the end id)`` of every row, a bounded amount of text at a time."""
-    def settle(held: list) -> Iterator[tuple[int | None, np.ndarray]]:
-        for (doc_id, _), e in zip(held, tokenizer.encode_batch_fast([t for _, t in held], add_special_tokens=False)):
-            yield doc_id, np.append(np.array(e.ids, np.uint32), np.uint32(end_id))
-
-    held, size = [], 0
+def encoded(batches: Iterator[pa.RecordBatch], texts: TextEncoder, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
+    """``(doc_id, ids with the end id)`` of every row."""
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-            held.append((doc_id.as_py(), text.as_py() or ""))
-            size += len(held[-1][1])
-            if size >= _TEXT_AT_ONCE:
-                yield from settle(held)
-                held, size = [], 0
-    yield from settle(held)
+            yield doc_id.as_py(), np.append(texts.encode(text.as_py()), np.uint32(end_id))
 
 
 def in_blocks(docs: Iterator[tuple[int | None, np.ndarray]], block_ids: int) -> Iterator[tuple[int, np.ndarray, list]]:
@@ -86,13 +74,12 @@ def in_blocks(docs: Iterator[tuple[int | None, np.ndarray]], block_ids: int) ->
         yield first, np.concatenate(held), pieces
 
 
-def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, block_ids: int = 262_144,
-                    encode_special: bool = False) -> None:
+def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, block_ids: int = 262_144) -> None:
     """Write the token ids of ``docs(doc_id, text)`` in ascending ``doc_id`` order to a new token folder.
 
     Null texts are empty and leave only the end id.  Rows without a ``doc_id`` come first; rows
     with equal ids are ordered by a hash of their texts.  Special tokens' strings in a text become those
-    tokens, unless ``encode_special`` makes them ordinary text.
+    tokens.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         settings = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -100,11 +87,8 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(settings.value)
-        tokenizer.encode_special_tokens = encode_special
         part = TaskContext.get().partitionId()
-        for number, (first, ids, pieces) in enumerate(in_blocks(encoded(batches, tokenizer, end_id), block_ids)):
+        for number, (first, ids, pieces) in enumerate(in_blocks(encoded(batches, encoder(settings.value), end_id), block_ids)):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([number]), pa.array([first]), pa.array([len(ids)]),
                  pa.array([planes_of(ids)], pa.list_(pa.binary())), pa.array([pieces], pa.list_(_PIECE))],
