@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from litmine.llm import decontamination, mixing, near_duplicates, quality, repeated_lines, sharding, token_counts, token_files, top_k
+from litmine.llm import decontamination, mixing, near_duplicates, personal_data, quality, repeated_lines, sharding, token_counts, token_files, top_k
 from litmine.llm.common import written
 from litmine.session import new_run_dir, read_table
 
@@ -106,3 +106,12 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     shards = sharding.kd_tree_shards(docs, [F.log2("size"), F.col("text_crc32")], F.col("size"), F.col("row"), total / 16)
     return (sharding.with_slots(written(shards, "sharding"), F.col("row"))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.personal_data(read_table(spark, tables, "documents").select("doc_id", "text"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(joined("base"), 256).alias("base_sha256"),
+                        joined(F.concat("base", "further")).alias("spans"))
