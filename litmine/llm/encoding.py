@@ -4,15 +4,33 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with the space before it, or white space on its own; no piece of a split pattern crosses these borders.
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_CACHED_WORDS = 300_000
+_WIDE_SPACE = re.compile(f"[{_SPACE}][{_SPACE}]")
+_CACHED_WORDS = 600_000
+
+
+def words_of(text: str) -> list[str]:
+    """The text in pieces that tokenizers never join: words with the one space before them, and white space."""
+    if _WIDE_SPACE.search(text):
+        return _WORDS.findall(text)
+    words: list[str] = []
+    for line in text.split("\n"):
+        first, *others = line.split(" ")
+        words += ("\n", first)
+        words += map(" ".__add__, others)
+    return words[1:]
+
+
+def _ends_plainly(word: str) -> bool:
+    """Whether the last sign is a letter or digit, and one sign in lower case too."""
+    return word[-1:].isalnum() and len(word[-1].lower()) == 1
 
 
 class TextEncoder:
@@ -31,21 +49,30 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words; stops and commas after a letter or digit have ids of their own."""
+        cut = {w: core for w in words if w[-1:] in (".", ",") and _ends_plainly(core := w.rstrip(".,"))}
+        ends = {w: w[len(core):] for w, core in cut.items()}
+        whole = [w for w in {*cut.values(), *ends.values(), *(words - cut.keys())} if w not in self._known]
+        self._known.update(zip(whole, self._ids(whole)))
+        self._known.update((w, self._known[core] + self._known[ends[w]]) for w, core in cut.items())
+
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids, without begin, end or other special tokens of the tokenizer's own."""
         if not text:
             return np.empty(0, np.uint32)
         if any(a in text for a in self._added):
             return np.frombuffer(self._ids([text])[0], "<u4")
-        words = _WORDS.findall(text)
-        new = [w for w in set(words) if w not in self._known]
-        if len(self._known) + len(new) > _CACHED_WORDS:
-            self._known.clear()
-            new = list(set(words))
-        self._known.update(zip(new, self._ids(new)))
+        words = words_of(text)
+        new = {w for w in words if w not in self._known}
+        if len(self._known) + 2 * len(new) > _CACHED_WORDS:
+            self._known = {}
+            new = set(words)
+        if new:
+            self._learn(new)
         return np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4")
 
 
