@@ -57,8 +57,14 @@ _META = set(".^$*+?()[]{}|\\")
 def literal_prefix(pattern: str) -> str:
     """The literal text every match of ``pattern`` starts with ('' when unknown).
 
-    Used as a cheap pre-check: a zone that lacks the prefix cannot match.
+    Used as a cheap pre-check: a zone that lacks the prefix cannot match.  Patterns
+    with an alternation outside brackets start in several ways and have none.
     """
+    unbracketed = re.sub(r"\\.|\[(?:\\.|[^\]])*\]", "", pattern)
+    while unbracketed != (inner := re.sub(r"\([^()]*\)", "", unbracketed)):
+        unbracketed = inner
+    if "|" in unbracketed:
+        return ""
     out, i = [], 0
     while i < len(pattern):
         ch = pattern[i]

@@ -81,13 +81,14 @@ def tag_entities(sentence_tokens: DataFrame, keys: list[str], dictionary: DataFr
              .select(*keys, "g.start", "g.len", "g.key"))
     found = grams.join(broadcast_if_small(terms.select("key", "term"), MAX_BROADCAST_TERMS), "key")
     per_sentence = found.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
-        F.col("start").alias("start"), (-F.col("len")).alias("neg_len"), "term"))).alias("ms"))
-    init = F.struct(F.lit(0).alias("pos"), F.array().cast(T.ArrayType(MATCH_T)).alias("kept"))
-    kept = F.aggregate("ms", init, lambda acc, m: F.when(
-        m["start"] >= acc["pos"],
-        F.struct((m["start"] - m["neg_len"]).alias("pos"), F.array_append(acc["kept"], F.struct(
-            m["start"].alias("start"), (-m["neg_len"]).alias("len"), m["term"].alias("term"))).alias("kept")))
-        .otherwise(acc))["kept"]
+        (-F.col("len")).alias("neg_len"), F.col("start").alias("start"), "term"))).alias("ms"))
+
+    def keep(kept: Column, m: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["start"] < m["start"] - m["neg_len"]) & (m["start"] < k["start"] + k["len"]))
+        match = F.struct(m["start"].alias("start"), (-m["neg_len"]).alias("len"), m["term"].alias("term"))
+        return F.when(taken, kept).otherwise(F.array_append(kept, match))
+
+    kept = F.aggregate("ms", F.array().cast(T.ArrayType(MATCH_T)), keep)
     out = per_sentence.select(*keys, F.explode(kept).alias("m")).select(
         *keys, F.col("m.start").alias("start"), (F.col("m.start") + F.col("m.len")).alias("end"),
         F.col("m.term").alias("term"))

@@ -61,8 +61,9 @@ def cue_window(scope_text: Column, begin: Column, wsize: Column) -> Column:
 
 
 def cue_match(window_col: str, cue_col: str) -> Column:
-    """``window RLIKE cue`` with a per-row pattern; null window gives null, null cue false."""
+    """``window RLIKE cue`` with a per-row pattern; null window or malformed cue gives null, null cue false."""
     return F.expr(f"CASE WHEN {window_col} IS NULL THEN NULL WHEN {cue_col} IS NULL THEN false "
+                  f"WHEN try_reflect('java.util.regex.Pattern', 'compile', {cue_col}) IS NULL THEN NULL "
                   f"ELSE {window_col} RLIKE {cue_col} END")
 
 
@@ -143,7 +144,7 @@ def decide(cands: DataFrame, group_cols: list[str], scope_col: str, order_col: s
     known = m.isin(KNOWN_METHODS) & m.isNotNull()
     carry_kind = m.isin(CARRY_METHODS)
     ctx_needed = carry_kind | (m == "context")
-    cue_state = (F.when(F.col("wsize").isNull(), "bad")
+    cue_state = (F.when(F.col("wsize").isNull() | F.col("cue_hit").isNull(), "bad")
                  .when(F.coalesce(F.col("cue_hit"), F.lit(False)), "pass").otherwise("fail"))
     lk_online_status, lk_online_reason = online_check(on_unavailable)
     lk_status = (F.when(m.isin(CACHE_METHODS), F.when(F.col("norm_id").isNull(), "unresolved")

@@ -96,7 +96,7 @@ def q_zone_nesting_depth(spark: SparkSession, d: str) -> DataFrame:
     return rows.select(
         "path", "record_no", F.col("zone_no").cast("int").alias("zone_no"),
         F.size("anc").cast("int").alias("depth"),
-        F.coalesce(F.try_element_at("anc", F.size("anc")), F.col("zone_no")).cast("int").alias("root_zone_no"),
+        F.coalesce(F.try_element_at("anc", F.lit(-1)), F.col("zone_no")).cast("int").alias("root_zone_no"),
         F.col("anc").alias("ancestors"))
 
 

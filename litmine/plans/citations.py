@@ -37,7 +37,10 @@ def default_partitions(spark: SparkSession) -> int:
 
 
 def records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_xml_records(read_table(spark, sf_dir, "xml_files"), default_partitions(spark))
+    """Records of the dump table, parsed where they were read; only a table with few splits is spread first."""
+    files = read_table(spark, sf_dir, "xml_files")
+    few = files.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    return read_xml_records(files, default_partitions(spark) if few else None)
 
 
 def parsed_articles(spark: SparkSession, sf_dir: str, want_marked: bool = False) -> DataFrame:
@@ -235,7 +238,3 @@ def article_database_citations(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = new_run_dir(spark, "article_citations")
     paths = run_article_citations(spark, read_table(spark, sf_dir, "xml_files"), CitationInputs(spark, sf_dir), out)
     return spark.read.parquet(paths["citations"]).select(*CITATION_COLUMNS)
-
-
-def explode_all_zones(parsed: DataFrame) -> DataFrame:
-    return explode_zones(parsed)

@@ -23,8 +23,6 @@ from litmine.sources.tagged import (
     READ_TAGGED_COLUMNS, candidate_rows, latest_versions, parse_tagged, scope_rows, with_doc_uid, with_key_uid,
 )
 
-# Largest number of databases whose distinct ids are counted exactly.
-EXACT_DISTINCT_LIMIT = 1000
 SAMPLE_PER_DB = 20
 SAMPLE_SALT_BUCKETS = 64
 
@@ -43,7 +41,7 @@ def all_rows(spark: SparkSession, d: str, keep_markup: bool = False) -> DataFram
 
 def latest_rows(spark: SparkSession, d: str, keep_markup: bool = False) -> DataFrame:
     """The latest version of each doc_key, parsed (doc_key identifies a row)."""
-    return parse_tagged(with_key_uid(latest_versions(read_table(spark, d, "tagged_docs"))), keep_markup)
+    return parse_tagged(with_key_uid(latest_versions(read_table(spark, d, "tagged_docs"))), keep_markup, spread_input=False)
 
 
 def verdicts_of(parsed: DataFrame, lk: Lookups, key: str = "doc_uid") -> DataFrame:
@@ -91,7 +89,7 @@ def q_validate_mentions(spark: SparkSession, d: str) -> DataFrame:
 def run_validator(spark: SparkSession, tagged_docs: DataFrame, lk: Lookups, out_dir: str) -> dict[str, str]:
     """The validator job: latest version per document, verdicts, mention table and validated markup."""
     paths = {k: os.path.join(out_dir, k) for k in ("parsed", "mentions", "markup")}
-    parse_tagged(with_key_uid(latest_versions(tagged_docs)), keep_markup=True).write.parquet(paths["parsed"])
+    parse_tagged(with_key_uid(latest_versions(tagged_docs)), keep_markup=True, spread_input=False).write.parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
     v = verdicts_of(parsed.drop("markup"), lk, key="doc_key")
     (v.select("doc_uid", "doc_key", "cand_no", "db", "surface", "norm_id", "section", "status", "reason",
@@ -252,17 +250,10 @@ def q_lookup_url(spark: SparkSession, d: str) -> DataFrame:
 def q_approx_distinct_ids(spark: SparkSession, d: str) -> DataFrame:
     """Candidates per db and an estimate of distinct normalised ids.
 
-    A HyperLogLog++ sketch (1% relative error) is the estimate; databases whose
-    estimate is small enough to count cheaply get the exact distinct count.
+    One HyperLogLog sketch with 2**15 registers per db (0.6% standard error; small sets are counted exactly).
     """
-    c = _cands_with_ids(spark, d).select("db", "norm_id").cache()
-    approx = c.groupBy("db").agg(F.count("*").alias("candidates"),
-                                 F.approx_count_distinct("norm_id", 0.01).alias("approx"))
-    small = approx.where(F.col("approx") <= 2 * EXACT_DISTINCT_LIMIT).select("db")
-    exact = (c.join(broadcast_if_small(small, 100_000), "db").groupBy("db")
-             .agg(F.count_distinct("norm_id").alias("exact")))
-    return (approx.join(exact, "db", "left")
-            .select("db", "candidates", F.coalesce("exact", "approx").cast("double").alias("approx_ids")))
+    ids = F.hll_sketch_estimate(F.hll_sketch_agg("norm_id", F.lit(15)))
+    return _cands_with_ids(spark, d).groupBy("db").agg(F.count("*").alias("candidates"), ids.cast("double").alias("approx_ids"))
 
 
 def q_heavy_hitter_records(spark: SparkSession, d: str) -> DataFrame:

@@ -10,12 +10,11 @@ comments (a disabled rule, for instance) is ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # One template or one rule element, in file order.
 ELEMENT_PATTERN = r"(?s)<template>.*?</template>|<r(?:\s[^>]*)?>.*?</r>"
-MAX_RULES = 10_000
 
 RULE_COLUMNS = ["rule_no", "path", "action", "pattern", "db", "method", "domain", "cue", "wsize",
                 "excluded_section"]
@@ -78,13 +77,5 @@ def load_rules(rule_files: DataFrame) -> DataFrame:
 
 
 def collect_rules(rules: DataFrame) -> list[dict]:
-    """Bring the (small, bounded) rule table to the driver to build match expressions."""
-    rows = rules.orderBy("rule_no").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; split the dictionary")
-    return [r.asDict() for r in rows]
-
-
-def rules_frame(spark: SparkSession, rules: list[dict]) -> DataFrame:
-    """A rule table from in-memory rule dicts (for user-supplied rules)."""
-    return spark.createDataFrame(rules)
+    """The rule table (one dictionary) on the driver, to build match expressions."""
+    return [r.asDict() for r in rules.orderBy("rule_no").collect()]

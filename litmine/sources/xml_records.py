@@ -22,6 +22,10 @@ PMCID_PATTERN = r'(?s)<article-id pub-id-type="pmcid">(.*?)</article-id>'
 DOI_ID_PATTERN = r'(?s)<article-id pub-id-type="doi">(.*?)</article-id>'
 
 
+COMPRESSED = r"\.(gz|bz2|zst|snappy|lz4|deflate)$"
+BYTE_ORDER_MARK = 3
+
+
 def first_match(text_col, pattern: str):
     """Group 1 of the first match of ``pattern``, trimmed; null when there is none."""
     return F.trim(F.try_element_at(F.regexp_extract_all(text_col, F.lit(pattern), 1), F.lit(1)))
@@ -62,7 +66,7 @@ def read_xml_records_from_files(spark: SparkSession, path_glob: str,
     multi-gigabyte dump is split across tasks like any text file; each chunk
     keeps the text from its first ``<article `` on and gets the end tag back.
     The chunk after a file's last separator has no end tag and is dropped
-    (unless the file ends with the separator, which per-file byte counts tell).
+    (unless the file ends with the separator).
 
     ``record_no`` is numbered without moving any record text: chunks are
     counted per input split (a tiny table, one row per split), the counts are
@@ -87,14 +91,19 @@ def read_xml_records_from_files(spark: SparkSession, path_glob: str,
         F.sum("nbytes").alias("split_bytes"), F.count("*").alias("split_chunks"),
         F.first("file_size").alias("file_size"))
     w = Window.partitionBy("path").orderBy("block_start")
-    # The chunk after a file's last separator has no end tag, unless the file
-    # ends with the separator: then chunks plus one separator each fill the file.
+    # The chunk after a file's last separator has no end tag, unless the file ends with the
+    # separator.  Byte counts tell that it doesn't: chunks with a separator each would be longer
+    # than the file by just that one (a byte-order mark isn't in the chunks).  A compressed file's
+    # size says nothing, so its last record is kept; the XML parse rejects it if it was cut off.
     sep_bytes = len(END_TAG.encode("utf-8"))
     per_file = Window.partitionBy("path")
     split_stats = (split_stats
                    .withColumn("is_last_split", F.col("block_start") == F.max("block_start").over(per_file))
-                   .withColumn("ends_with_tag", F.sum(F.col("split_bytes") + F.col("split_chunks") * sep_bytes)
-                               .over(per_file) == F.col("file_size"))
+                   .withColumn("excess", F.sum(F.col("split_bytes") + F.col("split_chunks") * sep_bytes)
+                               .over(per_file) - F.col("file_size"))
+                   .withColumn("ends_with_tag", F.col("path").rlike(COMPRESSED)
+                               | ~F.col("excess").isin(sep_bytes, sep_bytes - BYTE_ORDER_MARK))
+                   .drop("excess")
                    .drop("split_bytes", "split_chunks", "file_size"))
     chunks = chunks.join(broadcast_if_small(split_stats, max_splits_broadcast), ["path", "block_start"])
     terminated = ~(F.col("is_last_split") & (F.col("chunk_id") == F.col("last_chunk")) & ~F.col("ends_with_tag"))

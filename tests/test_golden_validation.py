@@ -75,11 +75,11 @@ def test_grant_numbers_by_context(spark, lookups):
     # Grant numbers made up for the test.
     cue = "(?i)(ERC-20[0-1][0-9]-(AdG|StG)-)"
     g = '<z:acc db="erc" valmethod="context" domain="" context="' + cue + '" wsize="60" sec="">{n}</z:acc>'
-    body = ("Funded by ERC-2009-AdG-" + g.format(n="250050") + " and ERC-2010-AdG-" + g.format(n="268804")
+    body = ("Funded by ERC-2009-AdG-" + g.format(n="731246") + " and ERC-2010-AdG-" + g.format(n="580913")
             + " and 999999.")
     rendered, v = run(spark, lookups, [SENT.format(body=body)])
     assert v[("D0", 0)][0] == "accepted" and v[("D0", 1)][0] == "accepted"
-    assert 'ids="250050"' in rendered["D0"] and 'ids="268804"' in rendered["D0"] and "999999." in rendered["D0"]
+    assert 'ids="731246"' in rendered["D0"] and 'ids="580913"' in rendered["D0"] and "999999." in rendered["D0"]
 
 
 def test_lookup_methods(spark, lookups):
