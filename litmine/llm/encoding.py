@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _WIDE_SPACE = re.compile(f"[{_SPACE}][{_SPACE}]")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_200_000
 
 
 def words_of(text: str) -> list[str]:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from litmine.llm.common import map_batches
+from litmine.llm.common import map_batches, written
 from litmine.llm.encoding import TextEncoder, encoder
 from litmine.session import ship_package
 
@@ -149,7 +149,9 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     whole = pieces.groupBy("part", "doc").agg(
         F.min("doc_id").alias("doc_id"), F.min("at").alias("at"), F.sum("n_ids").alias("n_tokens"),
         F.array_sort(F.collect_list(F.struct("at", "sums", "n_ids"))).alias("sums"))
+    whole = written(whole, "token-sums")
     crc = F.udf(lambda s: joined_crc32([(x.sums, 4 * x.n_ids) for x in s]), "long")
-    return (whole.join(_part_starts(table), "part")
-            .select("doc_id", (F.col("start") + F.col("at")).alias("start"), "n_tokens",
-                    F.when(F.size("sums") == 1, F.col("sums")[0].sums).otherwise(crc("sums")).alias("ids_crc32")))
+    in_one_block = whole.where(F.size("sums") == 1).withColumn("ids_crc32", F.col("sums")[0].sums)
+    in_several = whole.where(F.size("sums") > 1).withColumn("ids_crc32", crc("sums"))
+    return (in_one_block.union(in_several).join(_part_starts(table), "part")
+            .select("doc_id", (F.col("start") + F.col("at")).alias("start"), "n_tokens", "ids_crc32"))
