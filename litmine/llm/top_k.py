@@ -63,18 +63,20 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, block:
     blocks, shards = queries.count() // block + 1, vectors.count() // shard + 1
     sent_queries = (queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
                     .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    sent_vectors = (vectors.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
+    # Names and columns of its own keep this side apart from the queries, which come from the same table.
+    sent_vectors = (vectors.select(F.col("vec_id").alias("found_id"), F.col("vector").alias("found_vector"), F.col("row").alias("found_row"))
+                    .withColumn("shard", F.pmod(F.xxhash64("found_row"), F.lit(shards)))
                     .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
 
     def search(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(q) and len(v):
-            size = max(q.vector.map(len).max(), v.vector.map(len).max())
+            size = max(q.vector.map(len).max(), v.found_vector.map(len).max())
             wide = lambda rows: np.stack([np.pad(np.asarray(r, np.float64), (0, size - len(r))) for r in rows])
-            ids, rows = v.vec_id.to_numpy(), v.row.to_numpy()
+            ids, rows = v.found_id.to_numpy(), v.found_row.to_numpy()
             place = pd.Series(np.arange(len(v)), rows)
             own = place.reindex(q.row).fillna(-1).to_numpy(np.int64)
-            for query, row, (at, scores) in zip(q.vec_id, q.row, top_of_shard(wide(q.vector), wide(v.vector), own, k)):
+            for query, row, (at, scores) in zip(q.vec_id, q.row, top_of_shard(wide(q.vector), wide(v.found_vector), own, k)):
                 best = np.lexsort((rows[at], ids[at], -scores))[:k]
                 found.append(pd.DataFrame({"query_id": query, "query_row": row, "vec_id": ids[at[best]],
                                            "row": rows[at[best]], "score": scores[best].astype(np.int64)}))
