@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from litmine.session import new_run_dir, ship_package
 
 _CACHED_WORDS = 400_000
+_BATCH_BYTES = "8m"
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -31,24 +32,35 @@ def row_key(*columns: Column) -> list[Column]:
     return [F.xxhash64(F.lit(0), *columns).alias("key_a"), F.xxhash64(F.lit(1), *columns).alias("key_b")]
 
 
-def map_batches(df: DataFrame, columns: Callable[[pa.RecordBatch], list], fields: list[T.StructField],
-                keep: list[str]) -> DataFrame:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable in Python workers and bound the bytes that each Arrow batch brings them.
+
+    By default only rows are counted closely, so batches of long texts can outgrow a worker.  The session keeps the bound.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
+def map_batches(df: DataFrame, columns: Callable[..., list], fields: list[T.StructField], keep: list[str],
+                memory: type | None = None) -> DataFrame:
     """``keep`` columns of ``df`` plus one new column per field, computed batch by batch.
 
-    ``columns`` gets each Arrow batch and returns the new columns' values in the order of ``fields``.
+    ``columns`` gets each Arrow batch and returns the new columns' values in the order of ``fields``.  With ``memory`` it
+    also gets an object of that class, which lives as long as the task.
     A new column takes the place of an input column of the same name.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     new = {f.name for f in fields}
     keep = [c for c in keep if c not in new]
     schema = T.StructType([df.schema[c] for c in keep] + fields)
     kinds = [_arrow_type(f.dataType) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = [memory()] if memory else []
         for batch in batches:
             if batch.num_rows:
                 made = [v if isinstance(v, pa.Array) else pa.array(v, type=k)
-                        for v, k in zip(columns(batch), kinds, strict=True)]
+                        for v, k in zip(columns(batch, *kept), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + made, names=schema.names)
 
     return df.mapInArrow(run, schema)

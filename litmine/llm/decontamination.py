@@ -139,8 +139,8 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, span: int = 10,
 def _marked(docs: DataFrame, block: ItemBlock) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
-    def columns(batch: pa.RecordBatch) -> list:
-        hashes, made = WordHashes(), ([], [], [], [])
+    def columns(batch: pa.RecordBatch, hashes: WordHashes) -> list:
+        made = ([], [], [], [])
         for text, marks, items in zip(*(batch.column(c) for c in ("text", "_hit", "_items"))):
             words = word_hashes(text.as_py(), hashes)
             hit = np.zeros(len(words), bool)
@@ -154,5 +154,5 @@ def _marked(docs: DataFrame, block: ItemBlock) -> DataFrame:
 
     return map_batches(docs, columns, [T.StructField("n_words", T.LongType()), T.StructField("_n_hit", T.LongType()),
                                        T.StructField("_hit", T.BinaryType()),
-                                       T.StructField("_items", T.ArrayType(T.StringType()))], docs.columns)
+                                       T.StructField("_items", T.ArrayType(T.StringType()))], docs.columns, WordHashes)
 

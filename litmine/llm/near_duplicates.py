@@ -63,8 +63,8 @@ def _band_keys(bins: np.ndarray, bands: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    def columns(batch: pa.RecordBatch) -> list:
-        hashes, sizes, ids, keys, held, held_size = WordHashes(), [], [], [], [], 0
+    def columns(batch: pa.RecordBatch, hashes: WordHashes) -> list:
+        sizes, ids, keys, held, held_size = [], [], [], [], 0
 
         def settle() -> None:
             nonlocal held, held_size
@@ -87,15 +87,14 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
 
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
               T.StructField("bands", T.ArrayType(T.LongType()))]
-    return map_batches(docs, columns, fields, ["key_a", "key_b", "doc_id"])
+    return map_batches(docs, columns, fields, ["key_a", "key_b", "doc_id"], WordHashes)
 
 
 def _with_shingles(docs: DataFrame, width: int) -> DataFrame:
-    def columns(batch: pa.RecordBatch) -> list:
-        hashes = WordHashes()
+    def columns(batch: pa.RecordBatch, hashes: WordHashes) -> list:
         return [[shingle_set(t.as_py(), width, hashes).view(np.int64) for t in batch.column("text")]]
 
-    return map_batches(docs, columns, [T.StructField("shingles", T.ArrayType(T.LongType()))], ["set_id"])
+    return map_batches(docs, columns, [T.StructField("shingles", T.ArrayType(T.LongType()))], ["set_id"], WordHashes)
 
 
 def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -107,8 +107,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8000
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "quality")), "doc_id")
 
-    def columns(batch: pa.RecordBatch) -> list:
-        forms = WordForms()
+    def columns(batch: pa.RecordBatch, forms: WordForms) -> list:
         return [[features(t.as_py(), forms) for t in batch.column("text")]]
 
     def trained(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,7 +116,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8000
         if good.any() and not good.all():
             yield pd.DataFrame({"model": [fit(list(seen.features), good).tobytes()]})
 
-    rows = map_batches(sample, columns, [T.StructField("features", T.ArrayType(T.IntegerType()))], ["doc_id", "quality"])
+    rows = map_batches(sample, columns, [T.StructField("features", T.ArrayType(T.IntegerType()))], ["doc_id", "quality"],
+                       WordForms)
     found = rows.repartition(1).mapInPandas(trained, "model binary").first()
     return np.frombuffer(found.model, np.float32).reshape(2, -1) if found else np.zeros((2, FEATURES), np.float32)
 
@@ -129,8 +129,7 @@ def quality_scores(docs: DataFrame, model: np.ndarray) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def columns(batch: pa.RecordBatch) -> list:
-        forms = WordForms()
+    def columns(batch: pa.RecordBatch, forms: WordForms) -> list:
         return [scores([features(t.as_py(), forms) for t in batch.column("text")], shared.value)]
 
-    return map_batches(docs, columns, [T.StructField("score", T.DoubleType())], docs.columns)
+    return map_batches(docs, columns, [T.StructField("score", T.DoubleType())], docs.columns, WordForms)

@@ -29,9 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from litmine.llm.common import map_batches, written
+from litmine.llm.common import map_batches, prepare_workers, written
 from litmine.llm.encoding import TextEncoder, encoder
-from litmine.session import ship_package
 
 _PIECE = pa.struct([("doc_id", pa.int64()), ("doc", pa.int64()), ("at", pa.int64()), ("n_ids", pa.int64())])
 _SCHEMA = ("part int, block long, first long, n_ids long, planes array<binary>, "
@@ -83,7 +82,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         settings = docs.sparkSession.sparkContext.broadcast(file.read())
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
