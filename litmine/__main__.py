@@ -2,13 +2,13 @@
 
     python -m litmine citations  --tables DIR --out DIR [--xml-glob 'dumps/*.xml']
     python -m litmine validator  --tables DIR --out DIR
-    python -m litmine pos-tags   --tables DIR --out DIR
+    python -m litmine pos-tags   --tables DIR --out DIR [--xml-glob 'dumps/*.xml']
     python -m litmine lookups    --tables DIR --out DIR
     python -m litmine query NAME --tables DIR          (prints the first rows of a named query)
 
 ``--tables`` holds the Parquet inputs (xml_files, tagged_docs, rule_files,
 cache_lines, prefix_lines, id_registry, stop_list, pos_corpus, ...).  With
-``--xml-glob`` the citation job reads dump files from storage, split-parallel,
+``--xml-glob`` the citation and POS jobs read dump files from storage, split-parallel,
 instead of the xml_files table.  Outputs go to ``--out``; run it on a fresh
 folder.
 """
@@ -29,6 +29,14 @@ def _queries():
     return out
 
 
+def _articles(spark, args):
+    """The table of dump files and None or, with ``--xml-glob``, None and the records of files on storage."""
+    if not args.xml_glob:
+        return read_table(spark, args.tables, "xml_files"), None
+    from litmine.sources.xml_records import read_xml_records_from_files
+    return None, read_xml_records_from_files(spark, args.xml_glob)
+
+
 def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="litmine")
     ap.add_argument("job", choices=["citations", "validator", "pos-tags", "lookups", "query"])
@@ -47,21 +55,16 @@ def main(argv: list[str] | None = None) -> int:
         ap.error("--out is required for jobs")
     if args.job == "citations":
         from litmine.plans.citations import CitationInputs, run_article_citations
-        from litmine.sources.xml_records import read_xml_records_from_files
-        inputs = CitationInputs(spark, args.tables)
-        if args.xml_glob:
-            paths = run_article_citations(spark, None, inputs, args.out,
-                                          records=read_xml_records_from_files(spark, args.xml_glob))
-        else:
-            paths = run_article_citations(spark, read_table(spark, args.tables, "xml_files"), inputs, args.out)
+        xml_files, records = _articles(spark, args)
+        paths = run_article_citations(spark, xml_files, CitationInputs(spark, args.tables), args.out, records=records)
     elif args.job == "validator":
         from litmine.plans.tagged_queries import Lookups, run_validator
         paths = run_validator(spark, read_table(spark, args.tables, "tagged_docs"), Lookups(spark, args.tables),
                               args.out)
     elif args.job == "pos-tags":
         from litmine.plans.text_queries import run_pos_job
-        paths = run_pos_job(spark, read_table(spark, args.tables, "xml_files"),
-                            read_table(spark, args.tables, "pos_corpus"), args.out)
+        xml_files, records = _articles(spark, args)
+        paths = run_pos_job(spark, xml_files, read_table(spark, args.tables, "pos_corpus"), args.out, records=records)
     else:
         from litmine.plans.lookup_queries import run_lookup_tables
         paths = run_lookup_tables(spark, read_table(spark, args.tables, "cache_lines"),
