@@ -74,3 +74,13 @@ def test_spark_pass_and_article_text(spark):
     texts = {r["record_no"]: r["text"] for r in article_text_from_parsed(parsed).collect()}
     assert texts == {0: "abb"}
     assert {r["record_no"]: r["text"] for r in article_text_from_parsed(parsed, nested=False).collect()} == {0: "ab"}
+
+
+def test_depth_root_and_ancestors_of_nested_zones(spark, tmp_path):
+    from litmine.plans.article_queries import q_zone_nesting_depth
+    # A record made up for the test.
+    text = "<article n='1'><body><p>a<list><p>b<list><p>c</p></list></p></list></p><p>d</p></body></article>"
+    spark.createDataFrame([("a.xml", text)], "path string, content string").write.parquet(str(tmp_path / "xml_files.parquet"))
+    rows = q_zone_nesting_depth(spark, str(tmp_path)).orderBy("zone_no").collect()
+    assert [(r.zone_no, r.depth, r.root_zone_no, sorted(r.ancestors)) for r in rows] == \
+        [(0, 0, 0, []), (1, 1, 0, [0]), (2, 2, 0, [0, 1]), (3, 0, 3, [])]
