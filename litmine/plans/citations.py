@@ -124,30 +124,38 @@ def scoped_candidates(parsed: DataFrame, rs: RuleSet, record_rows: bool = False)
     return out.join(rs.table.drop("action"), "rule_no", "left" if record_rows else "inner")
 
 
-def validated_article_candidates(parsed: DataFrame, rs: RuleSet, registry: DataFrame,
-                                 cache_latest_df: DataFrame | None, prefixes: DataFrame | None,
-                                 latest_only: bool = True) -> DataFrame:
-    """Verdict per candidate of each article's last record (before the stop list).
+def candidates_by_record(parsed: DataFrame, rs: RuleSet) -> DataFrame:
+    """Candidates of every well-formed record, and one row without a rule for a record that has none.
 
-    Candidates and the list of well-formed records come from one pass, written
-    once as a reliable checkpoint (small rows: no record text), so choosing
-    each article's last record does not parse the records a second time.
+    Written once as a reliable checkpoint (small rows: no record text), so the
+    list of records and the candidates don't parse the records a second time.
     """
-    if latest_only:
-        rows = checkpointed(scoped_candidates(parsed, rs, record_rows=True))
-        latest = (rows.where(F.col("article_id").isNotNull()).groupBy("article_id")
-                  .agg(F.max(F.struct("path", "record_no")).alias("k"))
-                  .select("article_id", "k.path", "k.record_no"))
-        cands = rows.where(F.col("rule_no").isNotNull()).join(latest, ["article_id", "path", "record_no"],
-                                                              "left_semi")
-    else:
-        cands = scoped_candidates(parsed, rs)
+    return checkpointed(scoped_candidates(parsed, rs, record_rows=True))
+
+
+def latest_candidates(rows: DataFrame) -> DataFrame:
+    """Candidates of each article's last record, out of ``candidates_by_record``."""
+    latest = (rows.where(F.col("article_id").isNotNull()).groupBy("article_id")
+              .agg(F.max(F.struct("path", "record_no")).alias("k"))
+              .select("article_id", "k.path", "k.record_no"))
+    return rows.where(F.col("rule_no").isNotNull()).join(latest, ["article_id", "path", "record_no"], "left_semi")
+
+
+def validated_candidates(cands: DataFrame, registry: DataFrame, cache_latest_df: DataFrame | None,
+                         prefixes: DataFrame | None) -> DataFrame:
+    """Verdict per candidate, each record on its own (before the stop list)."""
     cands = (cands.withColumn("outside", F.lit(False))
              .withColumn("norm_id", normalize_id("db", "surface")))
     cands = add_lookups(cands, registry, cache_latest_df, prefixes)
     return decide(cands, ["path", "record_no"], "scope_key", "scope_begin")
 
 
+def validated_article_candidates(parsed: DataFrame, rs: RuleSet, registry: DataFrame,
+                                 cache_latest_df: DataFrame | None, prefixes: DataFrame | None) -> DataFrame:
+    """Verdict per candidate of each article's last record (before the stop list)."""
+    return validated_candidates(latest_candidates(candidates_by_record(parsed, rs)), registry, cache_latest_df, prefixes)
+
+
 def stop_list_keys(stop_list: DataFrame) -> DataFrame:
     """Curated false positives as (db, id trimmed and upper-cased); repeats and notes do not matter."""
     keys = stop_list.select("db", F.upper(F.trim("surface")).alias("norm_id")).distinct()
