@@ -27,8 +27,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without a passage of ten words from a benchmark item."""
-    marked = decontamination.mark_benchmark_words(docs, read_table(spark, tables, "benchmark"))
+    """Documents without a passage of ten words from a benchmark item.
+
+    Shorter items, such as one-word answers, are too common in clean texts to reject any.
+    """
+    marked = decontamination.mark_benchmark_words(docs, read_table(spark, tables, "benchmark"), span=10, short_items=False)
     return marked.where("not contaminated").select(docs.columns)
 
 

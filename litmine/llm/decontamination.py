@@ -45,9 +45,9 @@ def fingerprints(words: np.ndarray, span: int, gram: int) -> tuple[np.ndarray, n
 class ItemBlock:
     """Fingerprints of some benchmark items, ready for lookups."""
 
-    def __init__(self, items: list[tuple[str, str]], span: int, gram: int) -> None:
-        hashes = WordHashes()
-        found = [(name, words) for name, text in items if len(words := word_hashes(text, hashes))]
+    def __init__(self, items: list[tuple[str, str]], span: int, gram: int, short_items: bool = True) -> None:
+        hashes, least = WordHashes(), 1 if short_items else span
+        found = [(name, words) for name, text in items if len(words := word_hashes(text, hashes)) >= least]
         self.span, self.gram = span, gram
         self.names = [name for name, _ in found]
         self.words = [words for _, words in found]
@@ -120,10 +120,11 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str,
 
 
 def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, span: int = 10, gram: int = 5,
-                         block_bytes: int = 16_000_000) -> DataFrame:
+                         block_bytes: int = 16_000_000, short_items: bool = True) -> DataFrame:
     """``docs`` with what each row's ``text`` repeats of ``benchmark(item_id, text)``.
 
-    A window is ``span`` consecutive words of an item; an item of fewer words is one window.
+    A window is ``span`` consecutive words of an item; an item of fewer words is one window, or none without
+    ``short_items``.
     New columns: ``n_words``, ``n_hit`` (words inside an occurrence of any window), ``items`` (sorted ids
     of items with occurring windows, as text), ``contaminated``.  They replace input columns of
     the same names.  Null texts have no words; items without words match nothing; repeated items count
@@ -131,7 +132,7 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, span: int = 10,
     """
     out = docs.withColumns({"_hit": F.lit(None).cast("binary"), "_items": F.lit(None).cast("array<string>")})
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        out = _marked(written(out, "decontamination") if number else out, ItemBlock(block, span, gram))
+        out = _marked(written(out, "decontamination") if number else out, ItemBlock(block, span, gram, short_items))
     return (out.withColumns({"n_hit": F.col("_n_hit"), "items": F.array_sort("_items"), "contaminated": F.col("_n_hit") > 0})
             .drop("_hit", "_items", "_n_hit"))
 

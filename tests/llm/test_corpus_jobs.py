@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from litmine.llm import (decontamination, mixing, near_duplicates, personal_data, quality, queries, repeated_lines, sharding,
                          token_counts, token_files, top_k)
 from reference_spans import base_spans
@@ -87,6 +88,16 @@ def test_benchmark_words(spark):
         assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in found) == Counter(expected)
 
 
+def test_short_benchmark_items_reject_no_documents(spark, tmp_path):
+    items = [(1, "the"), (2, "in the north"), (3, "a b c d e f g h i j k"), (4, "b c d e f g h i j")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, "the river in the north", "a"), (2, "x b c d e f g h i j k", "a"), (3, "a b c d e f g h i the j k", "a"),
+            (4, "x b c d e f g h i j the", "a"), (5, None, "a")]
+    docs = documents(spark, rows)
+    left = corpus_pipeline.clean_documents(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 3, 4, 5]
+
+
 def test_mixed_sources_meet_their_targets(spark):
     rows = odd_rows() + [(300 + i, "word " * (1 + i % 7), "b") for i in range(300)]
     docs = documents(spark, rows)
