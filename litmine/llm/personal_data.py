@@ -1,18 +1,20 @@
 """Personal data in texts: fixed patterns, plus spans found by weak supervision.
 
-E-mail addresses, IP addresses, payment cards and phone numbers follow fixed patterns.  Further candidates (social
-security numbers, bank accounts, names after a title) are loose patterns on which three labelers vote: a strict pattern, a
-gazetteer and the words before the span.  Expectation-maximisation estimates from all votes how reliable each
-labeler is, without any labelled text, and a classifier trained on the resulting probabilities decides about each span.
+E-mail addresses, IP addresses, payment cards and phone numbers in their usual forms follow fixed patterns.  Further
+candidates are social security numbers, bank accounts, names, and loose forms of the fixed kinds, such as phone numbers
+without a country code, ``name (at) site (dot) com`` or IPv6 addresses.  A loose pattern, a known part (a first name) or
+the words before a span propose it, and three labelers vote: a strict pattern, a gazetteer and the words before the
+span.  Expectation-maximisation estimates from all votes how reliable each labeler is, without any labelled text, and a
+classifier trained on the resulting probabilities decides about each span.
 
 Everything is built-in column expressions; only counts of vote patterns, of which there is a fixed number, reach the driver.
 """
 
 from __future__ import annotations
 
-import math
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +28,38 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-#: Loose patterns of further kinds, their strict forms, words that announce them, and known first parts.
-FURTHER = {
-    "ssn": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",
+_TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Señor|Señora|Monsieur|Madame"
+_FIRST_NAMES = ("Anna|Carlos|David|Emma|Hans|James|Jean|John|José|Julia|Karl|Laura|Luis|Maria|Marie|Mary|Michael|Paul|Peter|"
+                "Pierre|Robert|Sarah|Thomas")
+
+
+def _after(cues: str) -> str:
+    """A look-behind for one of the words ``cues``, with at most one other word in between."""
+    return rf"(?<=\b(?i:{cues})\W{{1,3}}(?:\w{{1,15}}\W{{1,3}})?)"
+
+
+#: Loose patterns of voted kinds, their strict forms, words that announce them, and known parts.
+VOTED = {
+    "ssn": (rf"(?<![0-9-])(?:[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}|(?=[0-9]){_after('ssn|social security|tax id')}[0-9]{{3}}\x20?[0-9]{{2}}\x20?[0-9]{{4}})(?![0-9-])",
+            r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",
             r"(?i)\b(ssn|social security|tax id)\W{0,3}(\w+\W+)?$", r"^[0-7]"),
     "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}[ 0-9A-Z]{11,38}",
              r"(?i)\b(iban|account|konto|cuenta|compte)\W{0,3}(\w+\W+)?$", r"^(AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE)"),
-    "name": (r"(?=\p{Lu}\p{Ll})(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Señor|Señora|Monsieur|Madame)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?", r"\p{Lu}\p{Ll}{2,} \p{Lu}\p{Ll}{2,}",
-             r"(?i)\b(dear|name|contact|signed|patient)\W+(\w+\W+)?$",
-             r"^(Anna|Carlos|David|Emma|Hans|James|Jean|John|José|Julia|Karl|Laura|Luis|Maria|Marie|Mary|Michael|Paul|Peter|Pierre|Robert|Sarah|Thomas)\b"),
+    "name": (rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}0-9])(?:(?=(?:{_FIRST_NAMES})(?!\p{{L}}))|(?<=\b(?:{_TITLES})\.? )|{_after('dear|name|contact|signed|patient')})"
+             r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}", r"\p{Lu}\p{Ll}{2,}(?:[ -]\p{Lu}\p{Ll}{2,}){1,2}",
+             rf"(?i)\b(dear|name|contact|signed|patient)\W+(\w+\W+)?$|\b({_TITLES})\.? $", rf"^({_FIRST_NAMES})(?!\p{{L}})"),
+    "phone": (r"(?<![\w+.-])(?<![0-9][\x20()./-])(?!(?:[0-9]{1,2}[./-]){2}[0-9]{4}(?![0-9])|[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-]))"
+              r"\+?\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,14}+(?![\x20()./-]{0,2}[0-9])(?!\w)",
+              r"(\+|00)[1-9].*|\(?[2-9][0-9]{2}\)?[ ./-]{1,2}[0-9]{3}[ .-][0-9]{4}|\(?0[1-9][0-9]{0,4}\)?([ ./-]{1,2}[0-9]{2,8}){1,5}|[0-9]{3}-[0-9]{4}",
+              r"(?i)\b(phone|telephone|tel|call|mobile|cell|fax|telefon|tel[ée]fono|t[ée]l[ée]phone)\W{0,3}(\w+\W+)?$",
+              r"^((\+|00)[1-9]|\(?0[1-9]|\(?[2-9][0-8][0-9]\)?[ ./-]{1,2}[0-9]{3}[ .-][0-9]{4}$)"),
+    "card": (r"(?<![\w.-])(?<![0-9][\x20.-])[0-9](?:[\x20.-]?[0-9]){12,18}+(?![\x20.-]?[0-9])(?!\w)", r"[0-9 .-]+",
+             r"(?i)\b(card|visa|mastercard|amex|credit|karte|tarjeta|carte)\W{0,3}(\w+\W+)?$", r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)"),
+    "email": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@|\x20?[\[(]\x20?(?i:at)\x20?[\])]\x20?)[A-Za-z0-9-]++"
+              r"(?:(?:\.|\x20?[\[(]\x20?(?i:dot)\x20?[\])]\x20?)[A-Za-z0-9-]++)++", r".*[\]). ][A-Za-z]{2,}",
+              r"(?i)\b(e-?mail|mail|contact|write|correo|courriel)\W{0,3}(\w+\W+)?$", r"(?i)[\]). ](com|org|net|edu|gov|info|eu|uk|de|fr|es|it)$"),
+    "ip": (r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])", r"([0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=.*[0-9A-Fa-f])(?!.*::.*::).*::.*",
+           r"(?i)\b(ip|ipv6|address|host|server|adresse|direcci[óo]n)\W{0,3}(\w+\W+)?$", r"(?i)^(2[0-9a-f]{3}:|fe80:|f[cd][0-9a-f]{2}:)"),
 }
 
 
@@ -81,28 +106,31 @@ def _base_spans(text: Column) -> dict[str, Column]:
 
 
 def _votes(text: Column, kind: str) -> Column:
-    """Candidates of a further kind with the votes of pattern, gazetteer and context."""
-    loose, strict, cue, known = FURTHER[kind]
+    """Candidates of a voted kind with the votes of pattern, gazetteer and context."""
+    loose, strict, cue, known = VOTED[kind]
+    sound = lambda s: s["value"].rlike(f"^(?:{strict})$") & (passes_luhn(_digits(s["value"])) if kind == "card" else F.lit(True))
     before = lambda s: F.substring(text, F.greatest(s["start"] - 39, F.lit(1)), F.least(s["start"], F.lit(40)))
     return F.transform(spans(text, loose), lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        F.concat(*[x.cast("int").cast("string") for x in (s["value"].rlike(f"^(?:{strict})$"), s["value"].rlike(known), before(s).rlike(cue))]).alias("votes")))
+        F.concat(*[x.cast("int").cast("string") for x in (sound(s), s["value"].rlike(known), before(s).rlike(cue))]).alias("votes")))
 
 
 def labeler_reliability(counts: dict[str, int], passes: int = 50) -> tuple[float, list[tuple[float, float]]]:
     """Share of true spans, and for each labeler how often it votes for true and for false ones.
 
     ``counts`` has the number of candidates for each string of votes.  Expectation-maximisation starts from labelers
-    that are right in most cases; one made-up candidate for each possible string of votes keeps estimates off 0 and 1.
+    that are right four times in five.  As many made-up candidates with such votes, half of them true, keep a labeler
+    from being ignored or trusted blindly where the texts rarely put it to the test.
     """
-    patterns = {"".join(v): counts.get("".join(v), 0) + 1 for v in product("01", repeat=3)}
     share, rates = 0.5, [(0.8, 0.2)] * 3
+    half = max(sum(counts.values()), 8) / 2
     for _ in range(passes):
-        weights = {v: n * probability(v, share, rates) for v, n in patterns.items()}
-        total, true = sum(patterns.values()), sum(weights.values())
-        share = true / total
-        rates = [(sum(w for v, w in weights.items() if v[i] == "1") / true,
-                  sum(patterns[v] - w for v, w in weights.items() if v[i] == "1") / (total - true)) for i in range(3)]
+        weights = {v: n * probability(v, share, rates) for v, n in counts.items()}
+        true = half + sum(weights.values())
+        false = 2 * half + sum(counts.values()) - true
+        share = true / (true + false)
+        rates = [((0.8 * half + sum(w for v, w in weights.items() if v[i] == "1")) / true,
+                  (0.2 * half + sum(counts[v] - w for v, w in weights.items() if v[i] == "1")) / false) for i in range(3)]
     return share, rates
 
 
@@ -115,26 +143,42 @@ def probability(votes: str, share: float, rates: list[tuple[float, float]]) -> f
     return true / (true + false)
 
 
-def span_weights(counts: dict[tuple[str, str], int]) -> dict[str, float]:
+def span_weights(counts: dict[tuple[str, str], int], steps: int = 30) -> dict[str, float]:
     """Log-odds of a true span for each feature: the kind and each labeler's vote within the kind.
 
     ``counts`` has the candidates of each kind and string of votes; the estimated probabilities of their being true are
-    the training labels.
+    the training labels of a logistic regression for each kind, fitted by Newton's method.  One made-up candidate for
+    each string of votes stands for votes that no text holds.
     """
     by_votes: dict[str, int] = {}
     for (_, votes), n in counts.items():
         by_votes[votes] = by_votes.get(votes, 0) + n
     share, rates = labeler_reliability(by_votes)
-    sums: dict[str, list[float]] = {}
-    for kind in FURTHER:
-        for votes in map("".join, product("01", repeat=3)):
-            n, p = counts.get((kind, votes), 0) + 0.5, probability(votes, share, rates)
-            for feature in (kind, *(f"{kind}{i}{v}" for i, v in enumerate(votes))):
-                true_false = sums.setdefault(feature, [0.0, 0.0])
-                true_false[0] += n * p
-                true_false[1] += n * (1 - p)
-    odds = {f: math.log(t / f_) for f, (t, f_) in sums.items()}
-    return {f: w if f in FURTHER else w - odds[f[:-2]] for f, w in odds.items()}
+    strings = ["".join(v) for v in product("01", repeat=3)]
+    inputs = np.array([[1.0, *map(float, v)] for v in strings])
+    labels = np.array([probability(v, share, rates) for v in strings])
+    found = {}
+    for kind in VOTED:
+        n, weights = np.array([counts.get((kind, v), 0) + 1.0 for v in strings]), np.zeros(4)
+        for _ in range(steps):
+            p = 1 / (1 + np.exp(-inputs @ weights))
+            slope = inputs.T @ (n * (labels - p))
+            curve = (inputs.T * (n * np.maximum(p * (1 - p), 0.05))) @ inputs
+            weights += np.linalg.solve(curve, slope)
+        found[kind] = float(weights[0])
+        for i, w in enumerate(weights[1:]):
+            found |= {f"{kind}{i}0": 0.0, f"{kind}{i}1": float(w)}
+    return found
+
+
+def _without_overlaps(found: Column) -> Column:
+    """Of overlapping ``array<struct<start, end, kind, score>>`` elements the one with the higher score, by start."""
+    def add(kept: Column, s: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        return (F.when(last.isNull() | (last["end"] <= s["start"]), F.array_append(kept, s))
+                .when(last["score"] >= s["score"], kept)
+                .otherwise(F.array_append(F.slice(kept, 1, F.size(kept) - 1), s)))
+    return F.aggregate(F.array_sort(found), F.array().cast("array<struct<start:int,end:int,kind:string,score:double>>"), add)
 
 
 def _placed(found: str, kind: Column) -> Column:
@@ -145,13 +189,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` without ``text`` but with ``base`` and ``further``: arrays of ``kind, start, end`` of the personal data in the text.
 
     ``base`` has the fixed patterns by kind and start; ``further`` has other spans that the labelers' classifier accepts, by
-    kind and start.  Positions count code points from 0, ends are exclusive.  Null texts are empty.  Both columns
+    kind and start and without overlaps.  Positions count code points from 0, ends are exclusive.  Null texts are empty.  Both columns
     replace input columns of these names.
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.drop("base", "further").withColumn("_text", F.when(F.contains(text, F.lit(_MARK)), F.translate(text, _MARK, "\ue001")).otherwise(text))
     found = _base_spans(F.col("_text"))
-    docs = docs.withColumns({f"_{kind}": found[kind] for kind in BASE_KINDS} | {"_votes": F.concat(*[_votes(F.col("_text"), k) for k in FURTHER])})
+    docs = docs.withColumns({f"_{kind}": found[kind] for kind in BASE_KINDS} | {"_votes": F.concat(*[_votes(F.col("_text"), k) for k in VOTED])})
     named = [_placed(f"_{kind}", F.lit(kind)) for kind in BASE_KINDS]
     docs = written(docs.withColumn("base", F.concat(*named)).drop("text", "_text", *[f"_{k}" for k in BASE_KINDS]), "personal-data")
     counted = docs.select(F.explode("_votes").alias("v")).groupBy("v.kind", "v.votes").count().collect()
@@ -159,6 +203,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
     score = lambda s: sum((F.element_at(table, F.concat(s["kind"], F.lit(str(i)), F.substring(s["votes"], i + 1, 1))) for i in range(3)), F.element_at(table, s["kind"]))
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    kept = F.filter("_votes", lambda s: (score(s) > 0) & apart(s))
-    further = F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    scored = F.transform(F.filter("_votes", apart), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), score(s).alias("score")))
+    kept = _without_overlaps(F.filter(scored, lambda s: s["score"] > 0))
+    further = F.array_sort(F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
     return docs.withColumn("further", further).drop("_votes")

@@ -197,6 +197,24 @@ def test_personal_data_spans(spark):
     assert [tuple(s) for s in found[2].further] == [("ssn", 5, 16)]
 
 
+def test_personal_data_in_loose_forms(spark):
+    # All data made up for the test.
+    cases = [("contact: Maria Lopez", "name", "Maria Lopez"), ("Yesterday Maria Lopez left.", "name", "Maria Lopez"),
+             ("The patient Olga Petrova left.", "name", "Olga Petrova"), ("Call (509) 555-6973 now", "phone", "(509) 555-6973"),
+             ("or 509-555-6973.", "phone", "509-555-6973"), ("SSN 123 45 6789", "ssn", "123 45 6789"),
+             ("maria (at) example (dot) com", "email", "maria (at) example (dot) com"), ("host 2001:db8::17 is up", "ip", "2001:db8::17"),
+             ("IBAN GB29 NWBK 6016 1331 9268 19", "iban", "GB29 NWBK 6016 1331 9268 19"),
+             ("on 05/06/2019 at 12:30:45", None, None), ("New York and Dear Sir", None, None), ("No 4183418637171908", None, None),
+             ("a 1990 1991 b", None, None), ("Maria left.", None, None)]
+    usual = [(100 + i, f"x +1 (509) 555-{i:04} y a{i}@example.com z 4183418637171908 1990 1991", None) for i in range(200)]
+    for more in ([], usual):
+        docs = documents(spark, [(i, t, None) for i, (t, _, _) in enumerate(cases)] + more)
+        found = {r.doc_id: [tuple(s) for s in r.further] for r in personal_data.personal_data(docs).collect()}
+        for i, (text, kind, value) in enumerate(cases):
+            assert found[i] == ([(kind, text.index(value), text.index(value) + len(value))] if kind else []), text
+        assert not any(found[i] for i, _, _ in more)
+
+
 def test_empty_tables(spark, tokenizer, tmp_path):
     docs = documents(spark, [])
     nothing = spark.createDataFrame([], "item_id long, text string")
