@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from litmine.llm.common import row_key, written
 
 _NEAR = 0.2  # six standard errors of a sketch with 2**10 registers
+_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -34,7 +35,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int) -> DataFrame:
     keys = dict(zip(("_key_a", "_key_b"), row_key(F.col("doc_id"), F.col("text"))))
     keyed = docs.withColumns(keys)
     lines = (keyed.select(*keys, "site", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .withColumn("line", F.lower(F.trim("line"))).where("line <> ''").withColumn("line", F.xxhash64("line")))
+             .withColumn("line", F.lower(F.btrim("line", F.lit(_SPACE)))).where("line <> ''").withColumn("line", F.xxhash64("line")))
     common = written(widespread_lines(lines.where("site is not null").select("line", F.xxhash64("site").alias("site")), min_sites), "lines")
     removed = lines.join(common, "line", "left_semi").groupBy(*keys).agg(F.collect_set("at").alias("_removed"))
     parts = F.split("text", "\n")

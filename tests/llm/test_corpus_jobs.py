@@ -171,6 +171,15 @@ def test_boilerplate_lines(spark):
                       int("cookie" in (t or "").lower())) for i, t, _ in rows}
 
 
+def test_boilerplate_lines_with_other_line_ends(spark):
+    texts = [f"own {i}\r\n\r\n\tNotice\r\nend {i}" if i % 2 else f"own {i}\n\nnotice\u00a0\nend {i}" for i in range(6)]
+    docs = documents(spark, [(i, t, f"s{i}") for i, t in enumerate(texts)]).withColumnRenamed("source", "site")
+    found = {r.doc_id: (r.text, r.n_removed) for r in repeated_lines.without_boilerplate(docs, min_sites=6).collect()}
+    assert found == {i: (f"own {i}\r\n\r\nend {i}" if i % 2 else f"own {i}\n\nend {i}", 1) for i in range(6)}
+    found = repeated_lines.without_boilerplate(docs, min_sites=3).collect()
+    assert all(r.n_removed == 1 for r in found)
+
+
 def test_quality_on_unseen_documents(spark):
     rng = random.Random(2)
     words = lambda: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(40)]
