@@ -3,11 +3,13 @@
 A document is the set of its n-grams: words, pairs of words, and runs of up to three word
 shapes (``Thre***`` has the shape ``Aa*``), which carry over to words never seen.  Each n-gram's
 indicator is scaled by the logarithm of how much commoner it is in good documents than in bad ones; a
-linear model with hinge loss is fitted on those by dual coordinate descent.
+linear model with hinge loss is fitted on those by dual coordinate descent.  Words of more than 40 characters, as in scripts
+without spaces, count as several words, so that all of a text has a say.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -26,6 +28,7 @@ FEATURES = 2**18
 THRESHOLD = 0.7
 _STEEPNESS = 4.0
 _CACHED_WORDS = 300_000
+_WORD = re.compile(r"\S{1,40}")
 
 
 def _kind(c: str) -> str:
@@ -38,7 +41,7 @@ class WordForms(dict):
     def __missing__(self, word: str) -> tuple[int, int]:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        shape = "".join(k for k, _ in groupby(map(_kind, word[:40])))
+        shape = "".join(k for k, _ in groupby(map(_kind, word)))
         found = self[word] = (xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")),
                               xxhash.xxh3_64_intdigest(shape.encode("utf-8", "surrogatepass"), seed=1))
         return found
@@ -46,7 +49,7 @@ class WordForms(dict):
 
 def features(text: str | None, forms: WordForms) -> np.ndarray:
     """Sorted distinct feature numbers of a text; feature 0 stands for every text."""
-    found = [forms[w] for w in (text or "").split()]
+    found = [forms[w] for w in _WORD.findall(text or "")]
     if not found:
         return np.zeros(1, np.int32)
     words, shapes = np.array(found, np.uint64).T.copy()

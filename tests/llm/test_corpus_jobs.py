@@ -193,6 +193,12 @@ def test_quality_on_unseen_documents(spark):
     assert sum(right) >= 0.98 * len(right)
 
 
+def test_quality_features_of_text_without_spaces():
+    forms, start = quality.WordForms(), "漢" * 40
+    shapes = lambda rest: set(quality.features(start + rest, forms)) & set(quality.features("字" * 40 + rest.replace("漢", "字"), forms))
+    assert shapes("漢漢99漢漢") != shapes("漢漢!!漢漢")
+
+
 def test_personal_data_spans(spark):
     # All data made up for the test.
     rng = random.Random(1)
