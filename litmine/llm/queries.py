@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from litmine.llm import decontamination, mixing, near_duplicates, personal_data, quality, repeated_lines, sharding, token_counts, token_files, top_k
+from litmine.llm import (conversation_repair, decontamination, mixing, near_duplicates, personal_data, prefix_trie, quality,
+                         repeated_lines, sharding, token_counts, token_files, top_k)
 from litmine.llm.common import written
+from litmine.llm.turns import joined_digests
 from litmine.session import new_run_dir, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -115,3 +117,36 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(joined("base"), 256).alias("base_sha256"),
                         joined(F.concat("base", "further")).alias("spans"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of each of ``conversations(conv_id)``, and the cheapest edits that mend its ``turns``."""
+    repaired, costs = conversation_repair.repaired_conversations(turns)
+    repaired = written(repaired, "repair")
+    fault = lambda name: F.count_if(F.col("fault") == name).alias(name)
+    script = F.translate(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "edits"))), lambda t: t["edits"]), ""), "UAua", "RRII")
+    found = repaired.groupBy("conv_id").agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"),
+        *map(fault, ("blank", "duplicate", "truncated")), script.alias("audit"))
+    initial = F.substring("role", 1, 1)
+    following = repaired.select("conv_id", (F.col("position") - 1).alias("position"), initial.alias("next"))
+    illegal = (repaired.select("conv_id", "position", initial.alias("initial")).join(following, ["conv_id", "position"])
+               .groupBy("conv_id").agg(F.count_if(~F.concat("initial", "next").isin("su", "ua", "au")).alias("illegal")))
+    lines = F.transform(conversation_repair.repaired_turns(F.col("edits"), F.col("role"), F.col("text")),
+                        lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    digests = joined_digests(repaired.select("conv_id", "position", lines.alias("lines")).where(F.size("lines") > 0)
+                             .withColumn("lines", F.array_join("lines", "\n")), ["conv_id"], ["position"], "lines", "\n")
+    joined = conversations.select("conv_id").distinct()
+    for part in (found, costs, illegal, digests):
+        joined = joined.join(part, "conv_id", "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return joined.select("conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+                         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the trie of the turns that ``conversations(conv_id)`` begin with, for sharing their computation."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    return (nodes.join(prefix_trie.ending_digests(ends), ["depth", "key_a", "key_b"], "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+                    F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
