@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litmine.llm import (conversation_repair, decontamination, mixing, near_duplicates, personal_data, prefix_trie, quality,
-                         repeated_lines, sharding, token_counts, token_files, top_k)
+                         repeated_lines, sharding, shingle_join, token_counts, token_files, top_k)
 from litmine.llm.common import written
 from litmine.llm.turns import joined_digests
 from litmine.session import new_run_dir, read_table
@@ -150,3 +150,8 @@ def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFra
     return (nodes.join(prefix_trie.ending_digests(ends), ["depth", "key_a", "key_b"], "left")
             .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
                     F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents linked by sets of five-word shingles that are at least 80% alike, without missing a link."""
+    return shingle_join.similar_texts(read_table(spark, tables, "documents"), width=5, percent=80)
