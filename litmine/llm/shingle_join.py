@@ -1,10 +1,10 @@
 """Exact similarity join of texts by the Jaccard similarity of their word shingles.
 
-Two sets that are similar enough share one of their first shingles in any order that both follow: with
-the rare ones first, few sets meet that have nothing else in common.  Sets that meet are compared
+Similar sets have several of their smallest shingle hashes in common, so each set is listed under a
+fixed share of these, and sets that meet others there too seldom leave.  Sets that meet are compared
 in tiles, pages of sets of one size band against pages of the same or the next band.  Each set carries a
-bitmap, the parity of its shingles by hash; bits that differ need a shingle that only one set has, so
-their count bounds the overlap from above.  Pairs within that bound are settled by intersecting
+bitmap, the parity of its shingles by hash class; bits that differ need a shingle that only one set has,
+so their count bounds the overlap from above.  Pairs within that bound are settled by intersecting
 the sorted sets.
 
 Groups of copies stay cheap without losing a link: equal texts are one set, all sets that meet at a
@@ -15,7 +15,6 @@ connected yet are compared with each other.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,71 +23,85 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from litmine.llm.common import WordHashes, gram_hashes, map_batches, prepare_workers, written
+from litmine.llm.common import WordHashes, gram_hashes, map_batches, row_key, written
 from litmine.llm.near_duplicates import connected
 
-_SLOTS = 1 << 17
 _PAGE = 256
+_REMEMBERED = 1_000_000
 _LONGS = T.ArrayType(T.LongType())
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, shingles``: each text's distinct shingles, sorted, as bytes; equal sets share an id."""
-    def columns(batch: pa.RecordBatch, hashes: WordHashes) -> list:
-        sizes, ids, held = [], [], []
-        for text in batch.column("text"):
-            words = hashes.of((text.as_py() or "").encode("utf-8", "surrogatepass").lower().split())
-            found = np.unique(gram_hashes(words, min(width, len(words)))) if len(words) else words
-            sizes.append(len(found))
-            held.append(found.tobytes())
-            ids.append(xxhash.xxh3_64_intdigest(held[-1]) - 2**63)
-        return [sizes, ids, held]
-
-    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
-              T.StructField("shingles", T.BinaryType())]
-    return map_batches(docs, columns, fields, ["doc_id"], WordHashes)
+class _Seen(WordHashes):
+    """Word hashes, and the sets that this task has listed already."""
 
+    def __init__(self) -> None:
+        super().__init__()
+        self.sets: set[int] = set()
 
-def _slot_counts(sets: DataFrame) -> np.ndarray:
-    """How many shingles of all texts fall into each slot of a table of fixed size."""
-    prepare_workers(sets.sparkSession)
+    def is_new(self, set_id: int) -> bool:
+        if set_id in self.sets:
+            return False
+        if len(self.sets) >= _REMEMBERED:
+            self.sets.clear()
+        self.sets.add(set_id)
+        return True
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_SLOTS, np.int64)
-        for batch in batches:
-            for found in batch.column(0):
-                counts += np.bincount(_slots(np.frombuffer(found.as_py(), np.uint64)), minlength=_SLOTS)
-        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, _SLOTS], counts)], names=["counts"])
 
-    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        joined = (pa.RecordBatch.from_arrays([pa.array([b"".join(b.column(0).to_pylist())], pa.large_binary())], names=["shingles"])
-                  for b in batches if b.num_rows)
-        return run(joined)
+def shingle_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
+    """Sorted distinct shingle hashes of a text; a text of fewer words is one shingle, no words are none."""
+    words = hashes.of((text or "").encode("utf-8", "surrogatepass").lower().split())
+    return np.unique(gram_hashes(words, min(width, len(words)))) if len(words) else words
 
-    by_task = sets.select("shingles").mapInArrow(batched, T.StructType([T.StructField("counts", _LONGS)]))
-    summed = by_task.select(F.posexplode("counts").alias("slot", "n")).groupBy("slot").agg(F.sum("n").alias("n")).where("n > 0")
-    table = np.zeros(_SLOTS, np.int64)
-    for batch in summed.toArrow().to_batches():
-        table[batch.column("slot").to_numpy()] = batch.column("n").to_numpy()
-    return table
 
+def least_meetings(n: int) -> int:
+    """How many of their listed shingles two linked sets share at least, the smaller having ``n`` shingles."""
+    return 1 + n // 10
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - 17)).astype(np.int64)
 
+def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``key_a, key_b, doc_id, n_shingles, set_id, points``: a copy's ``points`` may be left to another row of its set.
 
-def _meeting_points(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``set_id, n_shingles, points``: of each set so many shingles, the rarest slots first, that similar sets share one."""
-    def columns(batch: pa.RecordBatch) -> list:
-        found = []
-        for shingles in batch.column("shingles"):
-            values = np.frombuffer(shingles.as_py(), np.uint64)
-            size = len(values) - -(-percent * len(values) // 100) + 1
-            order = np.lexsort((values, counts[_slots(values)]))[:size]
-            found.append(values[order].view(np.int64))
-        return [found]
-
-    return map_batches(sets, columns, [T.StructField("points", _LONGS)], ["set_id", "n_shingles"])
+    Of n shingles, those are points that remain if the last ones are left out, as many as linked sets must share beyond
+    ``least_meetings``.
+    """
+    def columns(batch: pa.RecordBatch, seen: _Seen) -> list:
+        sizes, ids, points = [], [], []
+        for text in batch.column("text"):
+            found = shingle_set(text.as_py(), width, seen)
+            n = len(found)
+            sizes.append(n)
+            ids.append(xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63)
+            listed = n + percent * n // -100 + least_meetings(n) if n and seen.is_new(ids[-1]) else 0
+            points.append(found[:listed].view(np.int64))
+        return [sizes, ids, points]
+
+    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()), T.StructField("points", _LONGS)]
+    return map_batches(docs, columns, fields, ["key_a", "key_b", "doc_id"], _Seen)
+
+
+def _meetings(signed: DataFrame, percent: int) -> DataFrame:
+    """``meeting, set_id, low``: sets listed under a shingle with others, and the smallest of their numbers."""
+    def shared(rows: DataFrame) -> DataFrame:
+        here = Window.partitionBy("meeting")
+        return rows.withColumns({"low": F.min("set_id").over(here), "high": F.max("set_id").over(here)}).where("low <> high")
+
+    rows = written(shared(signed.select("set_id", F.explode("points").alias("meeting")))
+                   .select("meeting", "set_id").distinct(), "shingle-meetings")
+    sizes = signed.where("n_shingles > 0").select("set_id", "n_shingles").distinct()
+    smaller = F.ceil(F.col("n_shingles") * percent / 100)
+    often = (rows.groupBy("set_id").agg(F.count("*").alias("met")).join(sizes, "set_id")
+             .where(F.col("met") >= 1 + F.floor(smaller / 10)).select("set_id"))
+    return written(shared(rows.join(often, "set_id")).select("meeting", "set_id", "low"), "shingle-meetings")
+
+
+def _sets(docs: DataFrame, signed: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``set_id, n_shingles, shingles`` (sorted, as bytes) of the ``wanted`` sets."""
+    one_row = (signed.join(wanted, "set_id", "left_semi").groupBy("set_id", "n_shingles")
+               .agg(F.min(F.struct("key_a", "key_b")).alias("k")).select("set_id", "n_shingles", "k.key_a", "k.key_b"))
+    texts = docs.join(one_row, ["key_a", "key_b"]).select("set_id", "n_shingles", "text")
+    made = map_batches(texts, lambda b, hashes: [[shingle_set(t.as_py(), width, hashes).tobytes() for t in b.column("text")]],
+                       [T.StructField("shingles", T.BinaryType())], ["set_id", "n_shingles"], WordHashes)
+    return made.dropDuplicates(["set_id"])
 
 
 def size_band(n: int, percent: int) -> int:
@@ -197,37 +210,33 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     texts and texts without words are linked with nothing.  Rows without a ``doc_id`` link others but lend no id.
     Equal texts are linked whatever their rows' ids.  Shingles and sets are told apart by hashes of 64 bits.
     """
-    sets = written(_sets(docs.select("doc_id", "text"), width), "shingle-sets")
-    filled = sets.where("n_shingles > 0")
-    points = _meeting_points(filled, _slot_counts(filled), percent).dropDuplicates(["set_id"])
-    meeting = Window.partitionBy("meeting")
-    members = (points.select("set_id", F.explode("points").alias("meeting"))
-               .withColumns({"low": F.min("set_id").over(meeting), "high": F.max("set_id").over(meeting)})
-               .where("low <> high").select("meeting", "set_id", "low"))
-    members = written(members, "shingle-meetings")
+    docs = docs.select(*row_key(F.col("doc_id"), F.col("text")), "doc_id", "text")
+    signed = written(_signatures(docs, width, percent), "shingle-points")
+    members = _meetings(signed, percent)
     several = members.select("set_id").distinct()
-    sets_met = written(filled.join(several, "set_id", "left_semi").dropDuplicates(["set_id"]).drop("doc_id"), "shingle-sets")
-    bitmaps = written(_bitmaps(sets_met, percent), "shingle-bitmaps")
+    sets = written(_sets(docs, signed, several, width), "shingle-sets")
+    bitmaps = written(_bitmaps(sets, percent), "shingle-bitmaps")
 
     # All that meet, against the set of the smallest number there.
     stars = members.where("set_id <> low").select(F.col("low").alias("meeting"), "set_id", F.col("set_id").alias("component")).distinct()
     leads = stars.select(F.col("meeting").alias("set_id")).distinct()
     leads = _pages(leads.select(F.col("set_id").alias("meeting"), "set_id", F.col("set_id").alias("component")), bitmaps)
-    links = written(_linked(_candidates(leads, _pages(stars, bitmaps), percent), sets_met, percent), "shingle-links")
+    links = written(_linked(_candidates(leads, _pages(stars, bitmaps), percent), sets, percent), "shingle-links")
 
     # Sets that this leaves apart, against each other.
-    groups = connected(several.select(F.col("set_id").alias("node")), links).withColumnRenamed("node", "set_id")
-    placed = members.drop("low").join(groups, "set_id")
+    nodes = several.select(F.col("set_id").alias("node"))
+    groups = connected(nodes, links).withColumnRenamed("node", "set_id")
+    placed = members.where("set_id <> low").join(groups, "set_id")
     mixed = placed.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    pages = written(_pages(placed.join(mixed.select("meeting"), "meeting", "left_semi"), bitmaps), "shingle-pages")
-    more = written(_linked(_candidates(pages, pages, percent), sets_met, percent), "shingle-links")
+    pages = written(_pages(placed.join(mixed, "meeting", "left_semi"), bitmaps), "shingle-pages")
+    more = written(_linked(_candidates(pages, pages, percent), sets, percent), "shingle-links")
     if not more.isEmpty():
-        groups = connected(several.select(F.col("set_id").alias("node")), links.union(more)).withColumnRenamed("node", "set_id")
+        groups = connected(nodes, links.union(more)).withColumnRenamed("node", "set_id")
 
-    known = (filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id")).join(groups, "set_id", "left")
+    known = (signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")).join(groups, "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))
     first = known.groupBy("component").agg(F.min("first_id").alias("component_id"))
     known = known.join(first, "component").select("set_id", "component_id")
     columns = ["doc_id", "n_shingles", "component_id"]
-    empty = sets.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
-    return filled.join(known, "set_id").select(columns).union(empty.select(columns))
+    empty = signed.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    return signed.where("n_shingles > 0").join(known, "set_id").select(columns).union(empty.select(columns))
