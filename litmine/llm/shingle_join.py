@@ -94,6 +94,12 @@ def _meetings(signed: DataFrame, percent: int) -> DataFrame:
     return written(shared(rows.join(often, "set_id")).select("meeting", "set_id", "low"), "shingle-meetings")
 
 
+def _unlike_meetings(members: DataFrame) -> DataFrame:
+    """One ``meeting`` of all those where the same sets meet."""
+    who = [F.bit_xor(F.xxhash64(F.lit(k), "set_id")).alias(f"who_{k}") for k in (0, 1)]
+    return members.groupBy("meeting").agg(*who).groupBy("who_0", "who_1").agg(F.min("meeting").alias("meeting")).select("meeting")
+
+
 def _sets(docs: DataFrame, signed: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``set_id, n_shingles, shingles`` (sorted, as bytes) of the ``wanted`` sets."""
     one_row = (signed.join(wanted, "set_id", "left_semi").groupBy("set_id", "n_shingles")
@@ -228,7 +234,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     groups = connected(nodes, links).withColumnRenamed("node", "set_id")
     placed = members.where("set_id <> low").join(groups, "set_id")
     mixed = placed.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    pages = written(_pages(placed.join(mixed, "meeting", "left_semi"), bitmaps), "shingle-pages")
+    apart = written(placed.join(mixed, "meeting", "left_semi"), "shingle-meetings")
+    pages = written(_pages(apart.join(_unlike_meetings(apart), "meeting", "left_semi"), bitmaps), "shingle-pages")
     more = written(_linked(_candidates(pages, pages, percent), sets, percent), "shingle-links")
     if not more.isEmpty():
         groups = connected(nodes, links.union(more)).withColumnRenamed("node", "set_id")
