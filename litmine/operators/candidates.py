@@ -6,7 +6,8 @@ position of a match that touches no ASCII letter or digit on either side
 (masks whose pattern starts with ``<`` or ``=`` are exempt): the pattern is a
 zero-width look-ahead, so overlapping matches of the same rule are all seen.
 ``regexp_extract_all`` returns the match at each begin and ``split`` on the
-same pattern the text between begins, whose lengths give the offsets.  All rules' matches of a zone go into one
+same pattern the text between begins, whose lengths give the offsets.  The engine returns its first choice at
+a begin; where a pattern could also match further, the farthest valid end is looked for from there.  All rules' matches of a zone go into one
 array that is sorted (begin, then longest, then later rule) and folded left to
 right to keep a non-overlapping set.  Everything is per zone row, so the step
 is narrow: no shuffle.
@@ -82,6 +83,34 @@ def literal_prefix(pattern: str) -> str:
     return "".join(out)
 
 
+def may_match_further(pattern: str) -> bool:
+    """Whether the engine's first choice at a begin can be shorter than another match there.
+
+    Alternatives, lazy quantifiers and optional groups can settle for less; runs of single characters take all they can.
+    """
+    bare = re.sub(r"\\.|\[(?:\\.|[^\]])*\]", "x", pattern)
+    return bool(re.search(r"\||[*+?}][?+]|\)[*+?{]", bare))
+
+
+def _farthest(text: Column, matches: Column, rule: dict) -> Column:
+    """``matches`` with the longest valid match at each begin.
+
+    The text from the begin on is written twice.  The first copy gives the rest behind a match, the shortest rest
+    first, and the second has to consist of a match and that rest.
+    """
+    guard = "" if is_exempt(rule) else f"(?!{GUARD_CLASS})"
+    pattern = rf"\A[^{END_MARK}]+([^{END_MARK}]*+){END_MARK}((?:{rule['pattern']}){guard})\1\z"
+
+    def longest(m: Column) -> Column:
+        tail = F.translate(F.substring(text, m["begin"] + 1, F.length(text)), END_MARK, " ")
+        found = F.regexp_extract(F.concat(tail, F.lit(END_MARK), tail), pattern, 2)
+        return let(F.length(found), lambda n: F.struct(
+            m["begin"].alias("begin"), (m["begin"] + n).alias("end"), m["rule_no"].alias("rule_no"),
+            F.substring(text, m["begin"] + 1, n).alias("surface")))
+
+    return F.filter(F.transform(matches, longest), lambda m: m["end"] > m["begin"])
+
+
 def full_pattern(rule: dict) -> str:
     """The rule's pattern anchored to match a whole string."""
     return rf"^(?:{rule['pattern']})$"
@@ -92,7 +121,7 @@ BEGIN_MARK = "\u0000"
 END_MARK = "\u0001"
 
 
-def _fold_begins(pairs: Column, rno: Column) -> Column:
+def _fold_begins(pairs: Column, rno: Column, keep_empty: bool) -> Column:
     """Left fold over (gap length, match) pairs into (begin, end, rule_no, surface) structs."""
     init = F.struct(F.lit(0).alias("pos"), F.array().cast(T.ArrayType(MATCH_TYPE)).alias("out"))
 
@@ -100,7 +129,9 @@ def _fold_begins(pairs: Column, rno: Column) -> Column:
         begin = acc["pos"] + x["g"]
         hit = F.struct(begin.cast("int").alias("begin"), (begin + F.length(x["m"])).cast("int").alias("end"),
                        rno.alias("rule_no"), x["m"].alias("surface"))
-        out = F.when(F.length(x["m"]) > 0, F.array_append(acc["out"], hit)).otherwise(acc["out"])
+        out = F.array_append(acc["out"], hit)
+        if not keep_empty:
+            out = F.when(F.length(x["m"]) > 0, out).otherwise(acc["out"])
         return F.struct(begin.alias("pos"), out.alias("out"))
 
     return F.aggregate(pairs, init, step)["out"]
@@ -121,13 +152,14 @@ def _rule_matches(text: Column, rule: dict, markers_possible: bool = True) -> Co
     pattern = scan_pattern(rule)
     rno = F.lit(int(rule["rule_no"]))
     empty = F.array().cast(T.ArrayType(MATCH_TYPE))
+    further = may_match_further(rule["pattern"])
 
     def from_pieces(pieces: Column) -> Column:
         rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
         ms = F.transform(rest, lambda p: F.substring_index(p, END_MARK, 1))
         gaps = F.concat(F.array(F.length(F.element_at(pieces, 1))),
                         F.transform(rest, lambda p: F.length(p) - F.length(F.substring_index(p, END_MARK, 1)) - 1))
-        folded = _fold_begins(F.arrays_zip(F.slice(gaps, 1, F.size(ms)).alias("g"), ms.alias("m")), rno)
+        folded = _fold_begins(F.arrays_zip(F.slice(gaps, 1, F.size(ms)).alias("g"), ms.alias("m")), rno, further)
         return F.when(F.size(pieces) <= 1, empty).otherwise(folded)
 
     marked = F.regexp_replace(text, pattern, BEGIN_MARK + "$1" + END_MARK)
@@ -137,11 +169,13 @@ def _rule_matches(text: Column, rule: dict, markers_possible: bool = True) -> Co
         found = F.regexp_extract_all(text, F.lit(pattern), 1)
         lens = F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece))
         lens = F.when(F.size(lens) == F.size(found), F.concat(F.array(F.lit(0)), lens)).otherwise(lens)
-        slow = _fold_begins(F.arrays_zip(F.slice(lens, 1, F.size(found)).alias("g"), found.alias("m")), rno)
+        slow = _fold_begins(F.arrays_zip(F.slice(lens, 1, F.size(found)).alias("g"), found.alias("m")), rno, further)
         has_marks = (F.instr(text, BEGIN_MARK) > 0) | (F.instr(text, END_MARK) > 0)
         found_all = F.when(has_marks, slow).otherwise(fast)
     else:
         found_all = fast
+    if further:
+        found_all = _farthest(text, found_all, rule)
     prefix = literal_prefix(rule["pattern"])
     if len(prefix) >= 2:
         return F.when(F.instr(text, prefix) > 0, found_all).otherwise(empty)
@@ -234,6 +268,8 @@ class RuleSet:
             if r["action"] not in ("tag", "mask"):
                 raise ValueError(f"rule {r['rule_no']} has no tag or mask template")
         self.spark = spark
+        # The wanted cue of these rules can't be looked for, which leaves their candidates undecided.
+        self.malformed_cues = [int(r["rule_no"]) for r in self.rules if not r.get("cue_ok", True)]
         self.templates = _filled_templates(self.rules)
         self.table = F.broadcast(_rules_df(spark, self.rules))  # bounded by MAX_RULES
 

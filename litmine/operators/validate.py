@@ -174,7 +174,7 @@ def decide(cands: DataFrame, group_cols: list[str], scope_col: str, order_col: s
                   .when(F.col("_cue") == "bad", "unresolved").when(F.col("_cue") == "pass", "pass")
                   .otherwise("fail"))
     ctx_reason = (F.when(carry_kind & F.col("carry"), "carry").when(~ctx_needed, F.lit(None))
-                  .when(F.col("_cue") == "bad", "bad_wsize").when(F.col("_cue") == "pass", "cue")
+                  .when(F.col("wsize").isNull(), "bad_wsize").when(F.col("_cue") == "bad", "bad_cue").when(F.col("_cue") == "pass", "cue")
                   .otherwise("no_cue"))
     status = (F.when(F.col("_pre").isNotNull(), "unresolved").when(~F.col("_known"), "rejected")
               .when(ctx_status == "unresolved", "unresolved").when(ctx_status == "fail", "rejected")

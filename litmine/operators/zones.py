@@ -61,6 +61,7 @@ ZONE_TYPE = T.StructType([
     T.StructField("is_funding", T.BooleanType()),
     T.StructField("table_no", T.IntegerType()),
     T.StructField("table_offset", T.IntegerType()),
+    T.StructField("cell_offset", T.IntegerType()),
     T.StructField("top_sec_no", T.IntegerType()),
 ])
 
@@ -252,6 +253,7 @@ class _RecordParser:
             if p is not None:
                 children.setdefault(p, []).append(i)
         table_len: dict[int, int] = {}
+        cells_len: dict[int, int] = {}
         out = []
         for i in kept:
             z = self.zones[i]
@@ -262,17 +264,20 @@ class _RecordParser:
                 cur = cz["end"]
             parts.append(text[cur:z["end"]])
             ztext = text[z["start"]:z["end"]]
-            table_offset = None
-            if z["kind"] == "table_cell" and z["parent"] is None and z["table_no"] is not None:
-                table_offset = table_len.get(z["table_no"], 0)
-                table_len[z["table_no"]] = table_offset + len(ztext) + 1
+            table_offset = cell_offset = None
+            if z["kind"] == "table_cell" and z["table_no"] is not None:
+                cell_offset = cells_len.get(z["table_no"], 0)
+                cells_len[z["table_no"]] = cell_offset + len(ztext) + 1
+                if z["parent"] is None:
+                    table_offset = table_len.get(z["table_no"], 0)
+                    table_len[z["table_no"]] = table_offset + len(ztext) + 1
             out.append({
                 "zone_no": new_no[i],
                 "parent_zone_no": new_no.get(z["parent"]) if z["parent"] is not None else None,
                 "kind": z["kind"], "text": ztext, "own_text": "".join(parts),
                 "sectag_type": z["sectag_type"], "in_table": z["in_table"], "in_fig": z["in_fig"],
                 "in_ack": z["in_ack"], "is_funding": z["is_funding"], "table_no": z["table_no"],
-                "table_offset": table_offset, "top_sec_no": z["top_sec_no"],
+                "table_offset": table_offset, "cell_offset": cell_offset, "top_sec_no": z["top_sec_no"],
             })
         marked = "".join(self.out) if self.want_marked else None
         return out, self.sec_titles, marked
@@ -308,7 +313,8 @@ def _parse_batches(want_marked: bool):
             pa.field("own_text", pa.large_string()), pa.field("sectag_type", pa.string()),
             pa.field("in_table", pa.bool_()), pa.field("in_fig", pa.bool_()), pa.field("in_ack", pa.bool_()),
             pa.field("is_funding", pa.bool_()), pa.field("table_no", pa.int32()),
-            pa.field("table_offset", pa.int32()), pa.field("top_sec_no", pa.int32()),
+            pa.field("table_offset", pa.int32()), pa.field("cell_offset", pa.int32()),
+            pa.field("top_sec_no", pa.int32()),
         ]))),
         pa.field("sec_titles", pa.list_(pa.string())),
         pa.field("marked", pa.large_string()),

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from litmine.functions.ids import doi_prefix, lookup_url
 from litmine.operators import zones as Z
 from litmine.operators.candidates import RuleSet
-from litmine.operators.validate import apply_edits, cue_match, cue_window
+from litmine.operators.validate import apply_edits
 from litmine.plans.citations import (
-    CITATION_COLUMNS, CitationInputs, accepted_mentions, article_database_citations, citation_links,
-    citation_verdicts, citations_frame, default_partitions, filter_blacklist, latest_records,
-    parsed_articles, records, only_latest,
+    CITATION_COLUMNS, CitationInputs, accepted_mentions, article_database_citations, candidates_by_record,
+    citation_links, citation_verdicts, citations_frame, default_partitions, filter_blacklist, latest_candidates,
+    latest_records, parsed_articles, records, only_latest, validated_candidates,
 )
+from litmine.plans.grants import grant_mentions
 from litmine.session import checkpointed, new_run_dir, read_table
 from litmine.sources.rules import load_rules
 from litmine.sources.xml_records import DOI_ID_PATTERN, first_match
@@ -226,16 +227,10 @@ def q_rule_hit_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def q_funding_grant_mentions(spark: SparkSession, d: str) -> DataFrame:
-    """Grant numbers in funding zones, accepted when their cue precedes them within the window."""
-    rs = _ruleset(spark, d)
-    parsed = checkpointed(parsed_articles(spark, d))
-    zones = only_latest(Z.explode_zones(parsed).where("is_funding").select(*KEYS, "text"), parsed)
-    ann = rs.annotate(zones)
-    cands = rs.candidates(ann.select(*KEYS, "kept", "text"), KEYS + ["text"]).where(F.col("db") == "grant")
-    cands = cands.withColumn("window", cue_window(F.col("text"), F.col("begin"), F.col("wsize")))
-    status = (F.when(F.col("window").isNull(), "unresolved")
-              .when(cue_match("window", "cue"), "accepted").otherwise("rejected"))
-    return cands.select("article_id", "zone_no", "begin", "surface", "rule_no", status.alias("status"))
+    """Grant numbers in funding zones of every record, accepted when their cue precedes them within the window."""
+    zones = Z.explode_zones(parsed_articles(spark, d)).where("is_funding")
+    return grant_mentions(zones, _ruleset(spark, d)).select(
+        "path", "record_no", "article_id", "zone_no", "begin", "surface", "rule_no", "status")
 
 
 def q_reference_doi_prefixes(spark: SparkSession, d: str) -> DataFrame:
@@ -318,8 +313,10 @@ def q_article_citation_profile(spark: SparkSession, d: str) -> DataFrame:
 
 
 def q_mentions_by_section(spark: SparkSession, d: str) -> DataFrame:
-    """Candidate and accepted counts by zone kind, validation section and db."""
-    v = citation_verdicts(spark, d)
+    """Candidate and accepted counts by zone kind, validation section and db; nested text counts in each of its zones."""
+    inputs = CitationInputs(spark, d)
+    rows = candidates_by_record(parsed_articles(spark, d), inputs.rules, nested=True)
+    v = validated_candidates(latest_candidates(rows), inputs.registry, inputs.cache, inputs.prefixes)
     return v.groupBy("kind", "section", "db").agg(
         F.count("*").alias("candidates"), F.count_if(F.col("status") == "accepted").alias("accepted"),
         F.count_distinct("article_id").alias("articles"))

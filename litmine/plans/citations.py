@@ -67,28 +67,26 @@ def scope_section(z: Column) -> Column:
             .when(z["is_funding"], "ACK_FUND").otherwise("SENT"))
 
 
-def _is_cell(z: Column) -> Column:
-    return (z["kind"] == "table_cell") & z["table_no"].isNotNull() & z["table_offset"].isNotNull()
-
-
-def scoped_candidates(parsed: DataFrame, rs: RuleSet, record_rows: bool = False) -> DataFrame:
-    """Tag candidates of top-level zones with their scope and cue flag, one row each.
+def scoped_candidates(parsed: DataFrame, rs: RuleSet, record_rows: bool = False, nested: bool = False) -> DataFrame:
+    """Tag candidates of top-level zones (with ``nested`` of all) with their scope and cue flag, one row each.
 
     With ``record_rows`` a well-formed record without candidates still gives
     one row (candidate columns null), so the record list and the candidates
     come out of one pass.
 
-    A zone is a scope, except that the top-level cells of one table form a
+    A zone is a scope, except that these cells of one table form a
     single scope (cell texts joined by one space in document order).  The cue
     window is cut from the scope text inside the record row.
     """
     rules = {int(r["rule_no"]): r for r in rs.rules}
-    tops = F.filter("zones", lambda z: z["parent_zone_no"].isNull())
+    offset = "cell_offset" if nested else "table_offset"
+    is_cell = lambda z: (z["kind"] == "table_cell") & z["table_no"].isNotNull() & z[offset].isNotNull()
+    tops = F.col("zones") if nested else F.filter("zones", lambda z: z["parent_zone_no"].isNull())
     n_tables = F.coalesce(F.array_max(F.transform("_tops", lambda z: z["table_no"])), F.lit(-1)) + 1
     tables = F.transform(
         F.array_repeat(F.lit(0), n_tables.cast("int")),
         lambda _, t: F.array_join(F.transform(
-            F.filter("_tops", lambda z: _is_cell(z) & (z["table_no"] == t)), lambda z: z["text"]), " "))
+            F.filter("_tops", lambda z: is_cell(z) & (z["table_no"] == t)), lambda z: z["text"]), " "))
 
     wsizes = F.create_map(*[x for k, r in rules.items() if r["wsize"] is not None
                             for x in (F.lit(k), F.lit(int(r["wsize"])))]) \
@@ -98,15 +96,15 @@ def scoped_candidates(parsed: DataFrame, rs: RuleSet, record_rows: bool = False)
     def zone_cands(z):
         kept = F.filter(resolve_overlaps(raw_matches(z["text"], rs.rules, markers_possible=False)),
                         lambda m: rs.is_tag(m["rule_no"]))
-        cell = _is_cell(z)
+        cell = is_cell(z)
         return F.transform(kept, lambda m: F.struct(
             z["zone_no"].alias("zone_no"), z["kind"].alias("kind"), scope_section(z).alias("section"),
             F.when(cell, -1 - z["table_no"]).otherwise(z["zone_no"]).alias("scope_key"),
-            (F.when(cell, z["table_offset"]).otherwise(0) + m["begin"]).alias("scope_begin"),
+            (F.when(cell, z[offset]).otherwise(0) + m["begin"]).alias("scope_begin"),
             m["begin"].alias("begin"), m["end"].alias("end"), m["surface"].alias("surface"),
             m["rule_no"].alias("rule_no"),
             cue_window(F.when(cell, F.element_at(F.col("_tables"), z["table_no"] + 1)).otherwise(z["text"]),
-                       F.when(cell, z["table_offset"]).otherwise(0) + m["begin"],
+                       F.when(cell, z[offset]).otherwise(0) + m["begin"],
                        F.element_at(wsizes, m["rule_no"])).alias("window")))
 
     rows = (parsed.where("ok").withColumn("_tops", tops).withColumn("_tables", tables)
@@ -118,19 +116,20 @@ def scoped_candidates(parsed: DataFrame, rs: RuleSet, record_rows: bool = False)
     cue = F.lit(False)
     for k, r in rules.items():
         if r["action"] == "tag" and r["cue"] is not None:
-            cue = F.when(F.col("rule_no") == k, F.col("window").rlike(r["cue"])).otherwise(cue)
+            hit = F.lit(None).cast("boolean") if k in rs.malformed_cues else F.col("window").rlike(r["cue"])
+            cue = F.when(F.col("rule_no") == k, hit).otherwise(cue)
     out = out.withColumn("cue_hit", F.when(F.col("window").isNull(), F.lit(None).cast("boolean"))
                          .otherwise(cue)).drop("window")
     return out.join(rs.table.drop("action"), "rule_no", "left" if record_rows else "inner")
 
 
-def candidates_by_record(parsed: DataFrame, rs: RuleSet) -> DataFrame:
+def candidates_by_record(parsed: DataFrame, rs: RuleSet, nested: bool = False) -> DataFrame:
     """Candidates of every well-formed record, and one row without a rule for a record that has none.
 
     Written once as a reliable checkpoint (small rows: no record text), so the
     list of records and the candidates don't parse the records a second time.
     """
-    return checkpointed(scoped_candidates(parsed, rs, record_rows=True))
+    return checkpointed(scoped_candidates(parsed, rs, record_rows=True, nested=nested))
 
 
 def latest_candidates(rows: DataFrame) -> DataFrame:

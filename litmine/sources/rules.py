@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # One template or one rule element, in file order.
 ELEMENT_PATTERN = r"(?s)<template>.*?</template>|<r(?:\s[^>]*)?>.*?</r>"
 
-RULE_COLUMNS = ["rule_no", "path", "action", "pattern", "db", "method", "domain", "cue", "wsize",
-                "excluded_section"]
+# Whether a column holds a valid pattern (or nothing).
+IS_PATTERN = "{0} IS NULL OR try_reflect('java.util.regex.Pattern', 'compile', {0}) IS NOT NULL"
 
 
 def decode_entities(c):
@@ -39,7 +39,7 @@ def load_rules(rule_files: DataFrame) -> DataFrame:
     action (``tag`` or ``mask``), pattern, db, method, domain, cue (p1-p4, null
     if absent), wsize (p5 as an integer, null if absent or not an integer),
     excluded_section (p6, empty if absent), plus template and wsize_text (p5 as
-    written) for rendering.
+    written) for rendering, and cue_ok (false for a cue that is no valid pattern).
     """
     no_comments = F.regexp_replace("content", r"(?s)<!--.*?-->", "")
     elems = rule_files.select("path", F.posexplode(
@@ -59,6 +59,7 @@ def load_rules(rule_files: DataFrame) -> DataFrame:
     # The rule table is tiny and bounded (a dictionary), so one global ordering is fine.
     order = Window.orderBy("path", "pos")
     wsize_text = _attr("attrs", "p5")
+    rules = rules.withColumn("cue", _attr("attrs", "p4"))
     return rules.select(
         (F.row_number().over(order) - 1).cast("int").alias("rule_no"),
         "path",
@@ -67,12 +68,13 @@ def load_rules(rule_files: DataFrame) -> DataFrame:
         _attr("attrs", "p1").alias("db"),
         _attr("attrs", "p2").alias("method"),
         _attr("attrs", "p3").alias("domain"),
-        _attr("attrs", "p4").alias("cue"),
+        "cue",
         wsize_text.try_cast("int").alias("wsize"),
         F.coalesce(_attr("attrs", "p6"), F.lit("")).alias("excluded_section"),
         "template",
         wsize_text.alias("wsize_text"),
         F.col("attrs").alias("attrs_raw"),
+        F.expr(IS_PATTERN.format("cue")).alias("cue_ok"),
     )
 
 

@@ -97,3 +97,14 @@ def test_matches_brute_force_on_odd_text(spark, rules):
         got[r["zone_no"]] = [(m["begin"], m["end"], m["rule_no"]) for m in r["kept"]]
     for i, t in enumerate(texts):
         assert got[i] == _brute_force(t, tag_rules), t
+
+
+def test_longest_match_of_any_rule(spark):
+    # Rules and texts made up for the test: the engine's first choice is not the longest match.
+    patterns = [("tag", r"AB1|AB1\.2"), ("mask", "<z:[^>]*>.*?</z:[^>]*>"), ("tag", "[1-9][A-Z]{3}"), ("tag", "x?(xy)?z*"), ("tag", "(Q|QR)(S|ST)?"), ("tag", "k+?")]
+    rules = RuleSet(spark, [{"rule_no": i, "action": a, "pattern": p, "db": "d", "method": "noval", "domain": None, "cue": None, "wsize": None,
+                             "excluded_section": "", "template": "%0", "attrs_raw": ""} for i, (a, p) in enumerate(patterns)])
+    texts = ["see AB1.2 now, AB1.25 AB1", "<z:a>x</z:a> 2XYZ <z:b>y</z:b> 3ABC", "xy xxyzz z", "QRST QR QST Q-S", "kkk é kk", "\u0001kk AB1.2\u0001"]
+    zones = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "zone_no int, text string")
+    for r in rules.annotate(zones, xml_text=False).collect():
+        assert [(m["begin"], m["end"], m["rule_no"]) for m in r["kept"]] == _brute_force(texts[r["zone_no"]], rules.rules), texts[r["zone_no"]]

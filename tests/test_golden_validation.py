@@ -71,15 +71,11 @@ def test_ack_excludes_ack_fund_by_substring(spark, lookups):
     assert v[("D0", 0)][0] == "rejected"
 
 
-def test_grant_numbers_by_context(spark, lookups):
-    # Grant numbers made up for the test.
-    cue = "(?i)(ERC-20[0-1][0-9]-(AdG|StG)-)"
-    g = '<z:acc db="erc" valmethod="context" domain="" context="' + cue + '" wsize="60" sec="">{n}</z:acc>'
-    body = ("Funded by ERC-2009-AdG-" + g.format(n="731246") + " and ERC-2010-AdG-" + g.format(n="580913")
-            + " and 999999.")
-    rendered, v = run(spark, lookups, [SENT.format(body=body)])
-    assert v[("D0", 0)][0] == "accepted" and v[("D0", 1)][0] == "accepted"
-    assert 'ids="731246"' in rendered["D0"] and 'ids="580913"' in rendered["D0"] and "999999." in rendered["D0"]
+def test_malformed_cue_is_unresolved(spark, lookups):
+    # A made-up cue with a bracket that never closes.
+    cut = '<z:acc db="omim" valmethod="context" domain="omim" context="(omim" wsize="20" sec="">603878</z:acc>'
+    _, v = run(spark, lookups, [SENT.format(body="omim " + cut)])
+    assert v[("D0", 0)] == ("unresolved", "bad_cue")
 
 
 def test_lookup_methods(spark, lookups):
