@@ -14,6 +14,7 @@ from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from litmine.session import ship_package
@@ -60,55 +61,66 @@ def wrap_digit_runs() -> Callable[[str], str]:
     return f
 
 
-def apply_resolver(cands: DataFrame, factory: Callable[[], Callable[[str, str], bool]],
-                   max_concurrency: int = 4) -> DataFrame:
-    """Add ``online`` to candidates (domain, norm_id): the resolver's answer, null when it raised.
+def ask_resolver(keys: DataFrame, factory: Callable[[], Callable[..., bool]], attempts: int = 1,
+                 max_concurrency: int = 4) -> DataFrame:
+    """Distinct ``keys`` with ``online``, the resolver's answer (null if every call failed), and ``calls``.
 
-    The resolver is called once per distinct (domain, norm_id), from at most
-    ``max_concurrency`` tasks at a time, and the answers are joined back.
+    The resolver gets the columns of ``keys`` as arguments, once per distinct row and after a failure again, up to
+    ``attempts`` calls, from at most ``max_concurrency`` tasks at a time.  ``factory`` builds it once per task.
     """
-    ship_package(cands.sparkSession)
-    keys = cands.select("domain", "norm_id").distinct().repartition(max_concurrency, "domain", "norm_id")
-    schema = T.StructType([T.StructField("domain", T.StringType()), T.StructField("norm_id", T.StringType()),
-                           T.StructField("online", T.BooleanType())])
+    ship_package(keys.sparkSession)
+    names = keys.columns
+    keys = keys.distinct().repartition(max_concurrency, *names)
+    schema = T.StructType([*keys.schema.fields, T.StructField("online", T.BooleanType()), T.StructField("calls", T.IntegerType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resolve = factory()
         for pdf in batches:
-            answers = []
-            for dom, nid in zip(pdf["domain"], pdf["norm_id"]):
-                try:
-                    answers.append(bool(resolve(dom, nid)))
-                except Exception:
-                    answers.append(None)
-            yield pd.DataFrame({"domain": pdf["domain"], "norm_id": pdf["norm_id"],
-                                "online": pd.array(answers, dtype="boolean")})
+            answers, calls = [], []
+            for key in zip(*(pdf[c] for c in names), strict=True):
+                answer, n = None, 0
+                while answer is None and n < attempts:
+                    n += 1
+                    try:
+                        answer = bool(resolve(*key))
+                    except Exception:  # counts as a failed call; the key stays without an answer if it was the last one
+                        pass
+                answers.append(answer)
+                calls.append(n)
+            yield pdf.assign(online=pd.array(answers, dtype="boolean"), calls=calls)
+
+    return keys.mapInPandas(run, schema)
+
+
+def apply_resolver(cands: DataFrame, factory: Callable[[], Callable[..., bool]], max_concurrency: int = 4,
+                   registry: DataFrame | None = None) -> DataFrame:
+    """Add ``online`` to candidates (domain, norm_id): the resolver's answer, null when it raised.
 
-    answers = keys.mapInPandas(run, schema)
-    return cands.join(answers, ["domain", "norm_id"], "left")
+    Each distinct key is asked once.  With ``registry(domain, reg_id)`` the resolver gets a third argument: whether the
+    key is registered there.  Spark joins the keys to it, so that no task needs a copy of the registry.
+    """
+    keys = cands.select("domain", "norm_id").distinct()
+    if registry is not None:
+        known = registry.select("domain", F.col("reg_id").alias("norm_id"), F.lit(True).alias("registered")).distinct()
+        keys = keys.join(known, ["domain", "norm_id"], "left").withColumn("registered", F.coalesce("registered", F.lit(False)))
+    answers = ask_resolver(keys, factory, max_concurrency=max_concurrency)
+    return cands.join(answers.select("domain", "norm_id", "online"), ["domain", "norm_id"], "left")
 
 
 class SnapshotResolver:
-    """A resolver over a registry snapshot file, loaded once per task.
+    """A resolver that answers from a registry snapshot, for runs without a registry service.
 
-    It stands in for a remote registry service in offline runs: the snapshot
-    (Parquet with ``domain`` and ``id``) is read inside the task with PyArrow,
-    ids trimmed and upper-cased.  ``failing_domains`` raise, as an unreachable
-    service would.
+    ``failing_domains`` raise, as an unreachable service would.
     """
 
-    def __init__(self, snapshot_path: str, failing_domains: frozenset[str] = frozenset()):
-        self.snapshot_path = snapshot_path
+    def __init__(self, failing_domains: frozenset[str] = frozenset()):
         self.failing = failing_domains
 
-    def __call__(self) -> Callable[[str, str], bool]:
-        import pyarrow.parquet as pq
-        table = pq.read_table(self.snapshot_path, columns=["domain", "id"]).to_pydict()
-        keys = {(d, i.strip().upper()) for d, i in zip(table["domain"], table["id"]) if d is not None and i is not None}
+    def __call__(self) -> Callable[[str, str, bool], bool]:
         failing = self.failing
 
-        def resolve(domain: str, norm_id: str) -> bool:
+        def resolve(domain: str, norm_id: str, registered: bool) -> bool:
             if domain in failing:
                 raise ConnectionError(f"registry for {domain} is unavailable")
-            return (domain, norm_id) in keys
+            return registered
         return resolve

@@ -5,6 +5,7 @@ Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -161,7 +162,7 @@ def _registry_flags(spark: SparkSession, d: str, c: DataFrame) -> DataFrame:
 
 
 def _online_cands(spark: SparkSession, d: str) -> DataFrame:
-    return _cands_with_ids(spark, d).where((F.col("db") != "doi") & _nonempty("domain"))
+    return _cands_with_ids(spark, d).where(~F.col("db").eqNullSafe("doi") & _nonempty("domain"))
 
 
 def q_registry_lookup(spark: SparkSession, d: str) -> DataFrame:
@@ -170,7 +171,7 @@ def q_registry_lookup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def q_registry_gaps(spark: SparkSession, d: str) -> DataFrame:
-    c = _registry_flags(spark, d, _cands_with_ids(spark, d).where(F.col("db") != "doi"))
+    c = _registry_flags(spark, d, _cands_with_ids(spark, d).where(~F.col("db").eqNullSafe("doi")))
     return (c.where(F.col("online") == F.lit(False)).groupBy("domain", "norm_id")
             .agg(F.count("*").alias("candidates"), F.count_distinct("doc_key").alias("documents")))
 
@@ -222,7 +223,7 @@ def q_resolver_work_keys(spark: SparkSession, d: str) -> DataFrame:
     first = (c.where("_open AND scope_no IS NOT NULL").groupBy("doc_uid", "scope_no", "db")
              .agg(F.min("scope_begin").alias("_first_open")))
     c = c.join(first, ["doc_uid", "scope_no", "db"], "left")
-    keep = (F.col("method").isin("online", "onlineWithContext") & (F.col("db") != "doi") & _nonempty("domain")
+    keep = (F.col("method").isin("online", "onlineWithContext") & ~F.col("db").eqNullSafe("doi") & _nonempty("domain")
             & _nonempty("surface") & F.col("wsize").isNotNull() & F.col("sent_no").isNotNull()
             & F.col("section").isNotNull() & F.col("excluded_section").isNotNull()
             & in_valid_section(F.col("section"), F.col("excluded_section")))
@@ -235,8 +236,8 @@ def q_resolver_work_keys(spark: SparkSession, d: str) -> DataFrame:
 def q_apply_resolver(spark: SparkSession, d: str) -> DataFrame:
     """Resolve candidate keys with a resolver over the registry snapshot (``project`` unavailable)."""
     c = _online_cands(spark, d)
-    factory = SnapshotResolver(os.path.join(d, "id_registry.parquet"), frozenset({"project"}))
-    return apply_resolver(c, factory).select("doc_key", "received_at", "cand_no", "domain", "norm_id", "online")
+    registry = registry_keys(read_table(spark, d, "id_registry"))
+    return apply_resolver(c, SnapshotResolver(frozenset({"project"})), registry=registry).select("doc_key", "received_at", "cand_no", "domain", "norm_id", "online")
 
 
 def q_lookup_url(spark: SparkSession, d: str) -> DataFrame:
@@ -257,11 +258,21 @@ def q_approx_distinct_ids(spark: SparkSession, d: str) -> DataFrame:
 
 
 def q_heavy_hitter_records(spark: SparkSession, d: str) -> DataFrame:
-    """Records holding at least 1% of accepted mentions (counts from a partial aggregation)."""
-    acc = latest_verdicts(spark, d).where(F.col("status") == "accepted").select("db", "norm_id").cache()
-    n = acc.count()  # one number to the driver: the threshold
-    counts = acc.groupBy("db", "norm_id").agg(F.count("*").alias("approx_mentions"))
-    return counts.where(F.col("approx_mentions") >= F.lit(0.01 * n)).select("db", "norm_id", "approx_mentions")
+    return heavy_hitters(latest_verdicts(spark, d).where(F.col("status") == "accepted"), ["db", "norm_id"])
+
+
+def heavy_hitters(rows: DataFrame, keys: list[str], percent: float = 1.0) -> DataFrame:
+    """``keys`` that hold at least ``percent`` of all rows, with ``approx_mentions``, in one pass.
+
+    Every task keeps a frequent-items sketch of fixed size, and sketches are merged.  A count is off by at most a fiftieth of
+    the wanted share; keys may be reported that fall short of it by as much.
+    """
+    most = math.ceil(100 / percent)
+    items = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+    sketch = rows.select(items.alias("item")).agg(F.expr(f"approx_top_k(item, {2 * most}, {100 * most})").alias("top"), F.count("*").alias("n"))
+    found = sketch.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= F.lit(0.0098 * percent) * F.col("n"))
+    kinds = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)
+    return found.select(F.from_json("t.item", kinds).alias("k"), F.col("t.count").alias("approx_mentions")).select("k.*", "approx_mentions")
 
 
 def q_curation_sample(spark: SparkSession, d: str) -> DataFrame:
