@@ -99,13 +99,14 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents in 16 shards of near-equal bytes; equal texts share a shard unless they outweigh one."""
+    """All documents in 16 shards of near-equal bytes; equal texts share a shard unless they outweigh a tenth of one."""
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, tables, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.monotonically_increasing_id().alias("row"))
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"), F.monotonically_increasing_id().alias("row"))
     docs = written(docs, "sharding")
     total = docs.agg(F.sum("size")).first()[0] or 1
-    shards = sharding.kd_tree_shards(docs, [F.log2("size"), F.col("text_crc32")], F.col("size"), F.col("row"), total / 16)
+    shards = sharding.kd_tree_shards(docs, [F.log2("size"), F.col("text_crc32")], F.col("size"), F.col("row"), total / 16, F.col("text_hash"))
     return (sharding.with_slots(written(shards, "sharding"), F.col("row"))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
 

@@ -3,7 +3,7 @@
 A node's documents are split at a weighted median along the metadata dimension in which they spread
 widest, again and again, until leaves are down to the target size.  Medians come from distributed
 histograms: the cell in which the wanted weight is reached is cut into finer cells until it is light enough.  Documents
-with equal metadata stay together unless they outweigh a cell; then a row hash parts them.
+with equal metadata are parted by group, and those of one group only if they would leave shards uneven.
 """
 
 from __future__ import annotations
@@ -23,72 +23,78 @@ def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
 
 
-def _cuts(rows: DataFrame, nodes: list[dict]) -> list[dict]:
-    """Where to split each of ``nodes(node, dim, low, high, want)``: below ``at``, or at ``at`` with a row hash below ``tie``."""
-    spark, done, open_nodes = rows.sparkSession, [], [{**n, "on_tie": False, "at": 0.0} for n in nodes]
+def _cuts(rows: DataFrame, nodes: list[dict], heavy: float) -> list[dict]:
+    """Where to split each of ``nodes(_node, _dim, low, high, want)``: rows whose position, group and row number come before ``_at``.
+
+    A cell that is too heavy to go to one side is cut finer: by value, then by group, and only within a ``heavy`` group by row.
+    """
+    spark, done, open_nodes = rows.sparkSession, [], [{**n, "level": 0, "_at": [0.0, 0.0, 0.0]} for n in nodes]
     while open_nodes:
-        frame = F.broadcast(_table(spark, open_nodes, "node long, dim int, low double, high double, want double, on_tie boolean, at double"))
-        value = F.col("position")[F.col("dim")]
-        key = F.when(F.col("on_tie"), F.col("tie")).otherwise(value)
-        inside = rows.join(frame, "node").where(F.when(F.col("on_tie"), value == F.col("at")).otherwise(True)
-                                                & (key >= F.col("low")) & (key <= F.col("high")))
+        frame = F.broadcast(_table(spark, open_nodes, "_node long, _dim int, low double, high double, want double, level int, _at array<double>"))
+        levels = F.array(F.col("_position")[F.col("_dim")], "_group", "_row")
+        key = levels[F.col("level")]
+        same = lambda level: (F.col("level") <= level) | (levels[level] == F.col("_at")[level])
+        inside = rows.select("_node", "_position", "_group", "_row", "_weight").join(frame, "_node").where(
+            same(0) & same(1) & (key >= F.col("low")) & (key <= F.col("high")))
         cell = F.least(F.floor((key - F.col("low")) / F.greatest(F.col("high") - F.col("low"), F.lit(1e-300)) * _CELLS), F.lit(_CELLS - 1))
-        cells = (inside.groupBy("node", "want", cell.alias("cell"))
-                 .agg(F.sum("weight").alias("w"), F.min(key).alias("first"), F.max(key).alias("last")))
-        upto = F.sum("w").over(Window.partitionBy("node").orderBy("cell"))
-        reached = (cells.withColumn("upto", upto).where("upto >= want").groupBy("node")
-                   .agg(F.min(F.struct("cell", "w", "upto", "first", "last")).alias("c")).select("node", "c.*"))
-        found = {r.node: r for r in reached.collect()}
+        cells = (inside.groupBy("_node", "want", cell.alias("cell"))
+                 .agg(F.sum("_weight").alias("w"), F.min(key).alias("first"), F.max(key).alias("last")))
+        upto = F.sum("w").over(Window.partitionBy("_node").orderBy("cell"))
+        reached = (cells.withColumn("upto", upto).where("upto >= want").groupBy("_node")
+                   .agg(F.min(F.struct("cell", "w", "upto", "first", "last")).alias("c")).select("_node", "c.*"))
+        found = {r["_node"]: r for r in reached.collect()}
         left = []
         for n in open_nodes:
-            c = found[n["node"]]
-            before = c.upto - c.w
-            if c.w <= _LIGHT * n["weight"] or (n["on_tie"] and c.first == c.last):
+            c, level = found[n["_node"]], n["level"]
+            before, single = c.upto - c.w, c.first == c.last
+            if c.w <= _LIGHT * n["weight"] or single and (level == 2 or level == 1 and c.w <= heavy):
                 # The cell goes to the side that brings the cut closer to the wanted weight.
                 edge = c.first if n["want"] - before < c.upto - n["want"] else math.nextafter(c.last, math.inf)
-                done.append({"node": n["node"], "dim": n["dim"], "at": n["at"] if n["on_tie"] else edge, "tie_at": edge if n["on_tie"] else 0.0})
-            elif c.first == c.last:
-                left.append({**n, "on_tie": True, "at": c.first, "low": 0.0, "high": 1.0, "want": n["want"] - before})
+                done.append({"_node": n["_node"], "_dim": n["_dim"], "_at": [*n["_at"][:level], edge, 0.0, 0.0][:3]})
+            elif single:
+                at = [*n["_at"][:level], c.first, 0.0, 0.0][:3]
+                left.append({**n, "level": level + 1, "_at": at, "low": 0.0, "high": 1.0, "want": n["want"] - before})
             else:
                 left.append({**n, "low": c.first, "high": c.last, "want": n["want"] - before})
         open_nodes = left
     return done
 
 
-def kd_tree_shards(rows: DataFrame, dimensions: list[Column], weight: Column, row: Column, target: float) -> DataFrame:
+def kd_tree_shards(rows: DataFrame, dimensions: list[Column], weight: Column, row: Column, target: float,
+                   group: Column | None = None, whole: float = 0.1) -> DataFrame:
     """``rows`` with ``shard``, from 0: leaves of near-equal ``weight`` of at most about ``target`` each.
 
     ``dimensions`` are numeric metadata; a null counts as the smallest value.  Their widths are compared as shares of
-    the whole table's.  ``row`` is a number of its own for each row; it parts rows with equal metadata only where those
-    outweigh a split.  An empty table stays empty.
+    the whole table's.  Rows of one ``group`` with equal metadata share a shard unless they outweigh ``whole`` times
+    ``target`` (a larger group would leave shards uneven); then ``row``, a number of its own for each row, may part them.  An empty table stays empty.  Columns keep their values but for ``shard``.
     """
     spark = rows.sparkSession
-    tie = F.pmod(F.xxhash64(row), F.lit(2**52)).cast("double") / F.lit(2.0**52)
+    share = lambda c, seed: F.pmod(F.xxhash64(F.lit(seed), c), F.lit(2**52)).cast("double") / F.lit(2.0**52)
     values = rows.agg(F.sum(weight).alias("w"), *[F.min(d.cast("double")).alias(f"low{i}") for i, d in enumerate(dimensions)],
                       *[F.max(d.cast("double")).alias(f"high{i}") for i, d in enumerate(dimensions)]).first()
     low = [values[f"low{i}"] or 0.0 for i in range(len(dimensions))]
     width = [((values[f"high{i}"] or 0.0) - low[i]) or 1.0 for i in range(len(dimensions))]
     position = F.array(*[F.coalesce((d.cast("double") - F.lit(a)) / F.lit(w), F.lit(0.0)) for d, a, w in zip(dimensions, low, width)])
-    placed = rows.withColumns({"position": position, "weight": weight, "tie": tie, "node": F.lit(1).cast("long")})
+    placed = rows.withColumns({"_position": position, "_weight": weight, "_group": share(row if group is None else group, 0),
+                               "_row": share(row, 1), "_node": F.lit(1).cast("long")})
     sizes = {1: max(1, math.ceil((values.w or 0) / target))}
     while any(k > 1 for k in sizes.values()):
-        spans = [F.struct(F.min(F.col("position")[i]).alias("low"), F.max(F.col("position")[i]).alias("high")) for i in range(len(dimensions))]
+        spans = [F.struct(F.min(F.col("_position")[i]).alias("low"), F.max(F.col("_position")[i]).alias("high")) for i in range(len(dimensions))]
         nodes = []
-        for r in placed.groupBy("node").agg(F.sum("weight").alias("w"), F.array(*spans).alias("spans")).collect():
-            if (leaves := sizes[r.node]) > 1:
+        for r in placed.groupBy("_node").agg(F.sum("_weight").alias("w"), F.array(*spans).alias("spans")).collect():
+            if (leaves := sizes[r["_node"]]) > 1:
                 dim = max(range(len(dimensions)), key=lambda i: r.spans[i].high - r.spans[i].low)
-                nodes.append({"node": r.node, "dim": dim, "low": r.spans[dim].low, "high": r.spans[dim].high,
+                nodes.append({"_node": r["_node"], "_dim": dim, "low": r.spans[dim].low, "high": r.spans[dim].high,
                               "weight": float(r.w), "want": r.w * (leaves // 2) / leaves})
-        cuts = F.broadcast(_table(spark, _cuts(placed, nodes), "node long, dim int, at double, tie_at double"))
-        value = F.col("position")[F.col("dim")]
-        lower = (value < F.col("at")) | ((value == F.col("at")) & (F.col("tie") < F.col("tie_at")))
-        placed = (placed.join(cuts, "node", "left")
-                  .withColumn("node", F.when(F.col("dim").isNull(), F.col("node")).otherwise(2 * F.col("node") + F.when(lower, 0).otherwise(1)))
-                  .drop("dim", "at", "tie_at"))
+        cuts = F.broadcast(_table(spark, _cuts(placed, nodes, whole * target), "_node long, _dim int, _at array<double>"))
+        lower = F.array(F.col("_position")[F.col("_dim")], "_group", "_row") < F.col("_at")
+        placed = (placed.join(cuts, "_node", "left")
+                  .withColumn("_node", F.when(F.col("_dim").isNull(), F.col("_node")).otherwise(2 * F.col("_node") + F.when(lower, 0).otherwise(1)))
+                  .drop("_dim", "_at"))
         sizes = {child: k for node, leaves in sizes.items()
                  for child, k in ([(node, 1)] if leaves == 1 else [(2 * node, leaves // 2), (2 * node + 1, leaves - leaves // 2)])}
-    leaves = F.broadcast(_table(spark, [{"node": n, "shard": i} for i, n in enumerate(sorted(sizes, key=lambda n: f"{n:b}"))], "node long, shard int"))
-    return placed.join(leaves, "node").drop("node", "position", "weight", "tie")
+    leaves = F.broadcast(_table(spark, [{"_node": n, "shard": i} for i, n in enumerate(sorted(sizes, key=lambda n: f"{n:b}"))], "_node long, shard int"))
+    return placed.drop("shard").join(leaves, "_node").drop("_node", "_position", "_weight", "_group", "_row")
 
 
 def with_slots(rows: DataFrame, row: Column) -> DataFrame:

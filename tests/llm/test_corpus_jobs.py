@@ -248,3 +248,17 @@ def test_empty_tables(spark, tokenizer, tmp_path):
     assert sharding.with_slots(sharding.kd_tree_shards(numbers, [F.col("doc_id")], F.col("bytes"), F.col("row"), 10), F.col("row")).isEmpty()
     vectors = spark.createDataFrame([], "vec_id long, vector array<long>, row long")
     assert top_k.top_inner_products(vectors, F.col("vec_id") % 2 == 0).isEmpty()
+
+
+def test_equal_texts_share_a_shard(spark):
+    # Many rows of one size and one position: groups of copies, and one group that is too heavy for a shard.
+    rows = [(i, f"g{i % 60}" if i < 900 else "heavy", 10, "a", "b") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "row long, text string, size long, position string, weight string")
+    found = sharding.kd_tree_shards(docs, [F.log2("size")], F.col("size"), F.col("row"), 15_000 / 5, F.xxhash64("text")).collect()
+    shards = {}
+    for r in found:
+        assert (r.position, r.weight) == ("a", "b")
+        shards.setdefault(r.text, set()).add(r.shard)
+    sizes = Counter(r.shard for r in found)
+    assert all(len(s) == 1 for t, s in shards.items() if t != "heavy") and len(shards["heavy"]) > 1
+    assert len(sizes) == 5 and max(sizes.values()) - min(sizes.values()) <= 30
