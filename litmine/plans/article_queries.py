@@ -346,25 +346,18 @@ def q_link_annotations(spark: SparkSession, d: str) -> DataFrame:
 def q_upsert_article_mentions(spark: SparkSession, d: str) -> DataFrame:
     """Apply dump files one by one to a citation table, replacing re-sent articles whole.
 
-    Each load computes the citations of its file's well-formed records (the
-    last record per article within the load), then the target is rewritten as
-    (target rows of articles not in the load) + (the load's rows).  Loads are
-    idempotent: re-applying one gives the same table.
+    Each load computes the citations of its file's well-formed records (the last record per article within the load) and
+    rewrites the buckets of its articles.
     """
-    from litmine.plans.merge import upsert_by_article
+    from litmine.plans.merge import citation_table, upsert_by_article
     files = read_table(spark, d, "xml_files")
     paths = [r["path"] for r in files.select("path").orderBy("path").collect()]
     inputs = CitationInputs(spark, d)
-    run = new_run_dir(spark, "upsert_article_mentions")
-    target = None
+    target = citation_table(spark, new_run_dir(spark, "upsert_article_mentions"), buckets=default_partitions(spark))
     # The last load is applied twice: re-running a load must not change the table.
-    for i, p in enumerate(paths + paths[-1:]):
-        one = files.where(F.col("path") == p)
-        target = upsert_by_article(spark, one, inputs, target, os.path.join(run, f"v{i:05d}"))
-    if target is None:
-        return spark.createDataFrame([], "article_id string, db string, norm_id string, mentions bigint, "
-                                         "first_zone_no int, first_begin int")
-    return spark.read.parquet(target).select(*CITATION_COLUMNS)
+    for p in paths + paths[-1:]:
+        upsert_by_article(files.where(F.col("path") == p), inputs, target)
+    return target.rows()
 
 
 def q_near_duplicate_articles(spark: SparkSession, d: str) -> DataFrame:

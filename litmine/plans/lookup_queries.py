@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litmine.functions.ids import clean_doi, doi_prefix, normalize_id
-from litmine.plans.merge import upsert_cache
+from litmine.plans.merge import cache_table, upsert_cache
 from litmine.session import new_run_dir, read_table
 from litmine.sources.lookups import (
     cache_latest, load_doi_prefixes, load_validation_cache, skipped_line_counts,
@@ -87,12 +87,10 @@ def q_merge_validation_cache(spark: SparkSession, d: str) -> DataFrame:
         bucket = bucket + (F.col("line_no") > F.lit(c)).cast("int")
     lines = lines.withColumn("load", bucket)
     order = [3, 0, 7, 1, 9, 2, 5, 4, 8, 6, 3]
-    run = new_run_dir(spark, "merge_validation_cache")
-    target = None
-    for i, k in enumerate(order):
-        target = upsert_cache(spark, lines.where(F.col("load") == k).drop("load"), target,
-                              os.path.join(run, f"v{i:03d}"))
-    return spark.read.parquet(target)
+    target = cache_table(spark, new_run_dir(spark, "merge_validation_cache"), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    for k in order:
+        upsert_cache(lines.where(F.col("load") == k).drop("load"), target)
+    return target.rows()
 
 
 def catalogue_prefixes(doi_catalog: DataFrame) -> DataFrame:

@@ -1,10 +1,7 @@
 """Incremental maintenance of the citation table and the validation cache.
 
-Both targets are Parquet tables rewritten as a new version per load
-(copy-on-write): the new version is the old rows that the load does not
-replace plus the load's rows.  Writing a new folder per version keeps a
-failed or retried load from leaving a half-written target, and re-applying a
-load yields the same table.
+Both are keyed tables: a load rewrites the buckets of its own articles or cache keys and leaves
+all others as they are.  Re-applying a load yields the same table.
 """
 
 from __future__ import annotations
@@ -14,9 +11,11 @@ from pyspark.sql import functions as F
 
 from litmine.operators.zones import parse_articles
 from litmine.plans.citations import (
-    CITATION_COLUMNS, CitationInputs, citation_links, default_partitions, filter_blacklist,
+    CitationInputs, citation_links, default_partitions, filter_blacklist,
     validated_article_candidates,
 )
+from litmine.plans.keyed_table import KeyedTable
+from litmine.session import checkpointed
 from litmine.sources.lookups import cache_latest, load_validation_cache
 from litmine.sources.xml_records import read_xml_records
 
@@ -32,32 +31,31 @@ def load_citations(spark: SparkSession, xml_files: DataFrame, inputs: CitationIn
     return citation_links(mentions), articles
 
 
-def upsert_by_article(spark: SparkSession, xml_files: DataFrame, inputs: CitationInputs,
-                      target_path: str | None, out_path: str) -> str:
-    """Merge one load into the citation table; every earlier row of a re-sent article goes."""
-    new_rows, articles = load_citations(spark, xml_files, inputs)
-    if target_path is None:
-        merged = new_rows
-    else:
-        old = spark.read.parquet(target_path).select(*CITATION_COLUMNS)
-        merged = old.join(articles, "article_id", "left_anti").unionByName(new_rows)
-    merged.select(*CITATION_COLUMNS).write.mode("overwrite").parquet(out_path)
-    return out_path
+CITATION_ROWS = "article_id string, db string, norm_id string, mentions long, first_zone_no int, first_begin int"
+CACHE_ROWS = "domain string, accno string, is_valid boolean, line_no long"
 
 
-CACHE_TARGET_COLUMNS = ["domain", "accno", "is_valid", "line_no"]
+def citation_table(spark: SparkSession, path: str, **settings: int) -> KeyedTable:
+    return KeyedTable(spark, path, CITATION_ROWS, ["article_id"], **settings)
 
 
-def upsert_cache(spark: SparkSession, lines: DataFrame, target_path: str | None, out_path: str) -> str:
+def cache_table(spark: SparkSession, path: str, **settings: int) -> KeyedTable:
+    return KeyedTable(spark, path, CACHE_ROWS, ["domain", "accno"], **settings)
+
+
+def upsert_by_article(xml_files: DataFrame, inputs: CitationInputs, target: KeyedTable) -> list[int]:
+    """Merge one load into the citation table; every earlier row of a re-sent article goes.  Returns the buckets rewritten."""
+    return replace_articles(*load_citations(xml_files.sparkSession, xml_files, inputs), target)
+
+
+def replace_articles(links: DataFrame, articles: DataFrame, target: KeyedTable) -> list[int]:
+    """Put ``links`` in place of all rows of ``articles(article_id)``."""
+    articles = checkpointed(articles)
+    return target.apply(articles, lambda old: old.join(articles, "article_id", "left_anti").unionByName(links))
+
+
+def upsert_cache(lines: DataFrame, target: KeyedTable) -> list[int]:
     """Merge a load of cache lines into the cache table: a key's row is replaced
     only by a line with a larger line_no, so loads commute and repeat safely."""
-    batch = cache_latest(load_validation_cache(lines)).select(*CACHE_TARGET_COLUMNS)
-    if target_path is None:
-        merged = batch
-    else:
-        old = spark.read.parquet(target_path).select(*CACHE_TARGET_COLUMNS)
-        both = old.unionByName(batch)
-        merged = both.groupBy("domain", "accno").agg(
-            F.max_by("is_valid", "line_no").alias("is_valid"), F.max("line_no").alias("line_no"))
-    merged.select(*CACHE_TARGET_COLUMNS).write.mode("overwrite").parquet(out_path)
-    return out_path
+    batch = checkpointed(cache_latest(load_validation_cache(lines)))
+    return target.apply(batch, lambda old: cache_latest(old.unionByName(batch)))

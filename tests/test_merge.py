@@ -1,10 +1,10 @@
 """Incremental cache merges are order-independent and idempotent; the blacklist file layout."""
 
 import os
-import tempfile
 
 from litmine.plans.lookup_queries import blacklist_lines
-from litmine.plans.merge import upsert_cache
+from litmine.plans.merge import CITATION_ROWS, cache_table, citation_table, replace_articles, upsert_cache
+from litmine.session import new_run_dir
 
 # Cache lines made up for the test.
 LINES = [(1, "A1 pfam valid pfam"), (2, "A1 pfam invalid pfam"), (3, "B2 go valid go"), (4, "A1 pfam valid pfam"),
@@ -12,13 +12,12 @@ LINES = [(1, "A1 pfam valid pfam"), (2, "A1 pfam invalid pfam"), (3, "B2 go vali
 
 
 def _apply(spark, order):
-    root = tempfile.mkdtemp(prefix="litmine-test-")
     df = spark.createDataFrame(LINES, "line_no long, line string")
     loads = {0: df.where("line_no <= 2"), 1: df.where("line_no BETWEEN 3 AND 4"), 2: df.where("line_no >= 5")}
-    target = None
-    for i, k in enumerate(order):
-        target = upsert_cache(spark, loads[k], target, os.path.join(root, f"v{i}"))
-    return sorted(map(tuple, spark.read.parquet(target).collect()))
+    path = new_run_dir(spark, "merge-test")
+    for k in order:
+        upsert_cache(loads[k], cache_table(spark, path))
+    return sorted(map(tuple, cache_table(spark, path).rows().collect()))
 
 
 def test_cache_merge_order_and_repeats(spark):
@@ -33,3 +32,19 @@ def test_blacklist_file_layout(spark):
     lines = [r["line"] for r in blacklist_lines(bl).orderBy("rank").collect()]
     assert lines[0].startswith("#")
     assert lines[1:] == ["10.1016 40 0", "10.3800 12 0"]
+
+
+def test_load_rewrites_only_its_bucket(spark):
+    target = citation_table(spark, new_run_dir(spark, "merge-test"), buckets=8)
+    rows = lambda *ids: spark.createDataFrame([(i, "pdb", "1ABC", 1, 0, 0) for i in ids], CITATION_ROWS)
+    ids = [f"PMC{i}" for i in range(40)]
+    assert sorted(replace_articles(rows(*ids), rows(*ids), target)) == list(range(8))
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(target.path) for f in names if f.endswith(".parquet")}
+    before = files()
+    # An article that is sent again without links loses its rows, and nothing else is written.
+    touched = replace_articles(rows(), rows("PMC7"), target)
+    assert len(touched) == 1 and {f.split("bucket=")[1].split("/")[0] for f in files() - before} == {str(touched[0])}
+    assert sorted(r.article_id for r in target.rows().collect()) == sorted(set(ids) - {"PMC7"})
+    again = citation_table(spark, target.path, buckets=8)
+    assert replace_articles(rows(*ids), rows(*ids), again) and again.rows().count() == 40
+    assert replace_articles(rows(), rows(), again) == []
