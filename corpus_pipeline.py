@@ -6,6 +6,8 @@ stopped run costs one stage at most.  All stages but the last keep the columns o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,24 @@ from litmine.llm.common import written
 from litmine.session import new_run_dir, read_table
 
 
+def without_clashes(stage: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """``stage`` on ``doc_id, text, source`` alone; the other columns of the rows it returns keep their values.
+
+    They travel in one column, so that none can clash with a column that the stage adds.
+    """
+    def run(docs: DataFrame) -> DataFrame:
+        others = [c for c in docs.columns if c not in ("doc_id", "text", "source")]
+        packed = docs.select("doc_id", "text", "source", F.struct(*others).alias("_others")) if others else docs
+        return stage(packed).select([F.col("_others")[c].alias(c) if c in others else c for c in docs.columns])
+    return run
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, accepts."""
     labelled = read_table(spark, tables, "documents")
     model = quality.train_quality_model(labelled, read_table(spark, tables, "labels"))
-    return quality.quality_scores(docs, model).where(F.col("score") >= quality.THRESHOLD).select(docs.columns)
+    accepted = without_clashes(lambda rows: quality.quality_scores(rows, model).where(F.col("score") >= quality.THRESHOLD))
+    return accepted(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -31,16 +46,18 @@ def clean_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
     Shorter items, such as one-word answers, are too common in clean texts to reject any.
     """
-    marked = decontamination.mark_benchmark_words(docs, read_table(spark, tables, "benchmark"), span=10, short_items=False)
-    return marked.where("not contaminated").select(docs.columns)
+    benchmark = read_table(spark, tables, "benchmark")
+    clean = without_clashes(lambda rows: decontamination.mark_benchmark_words(rows, benchmark, span=10, short_items=False)
+                            .where("not contaminated"))
+    return clean(docs)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents repeated or thinned to the sources' weights, one row per copy."""
-    mixed = mixing.mixed_documents(docs, F.regexp_count("text", F.lit(queries.WORD)), queries.alternating_weights(docs),
-                                   share=1.5, most=2.0)
-    return (mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    words, weights = F.regexp_count("text", F.lit(queries.WORD)), queries.alternating_weights(docs)
+    mixed = without_clashes(lambda rows: mixing.mixed_documents(rows, words, weights, share=1.5, most=2.0).where("copies > 0")
+                            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
+    return mixed(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
