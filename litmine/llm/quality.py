@@ -92,8 +92,9 @@ def fit(rows: list[np.ndarray], good: np.ndarray, cost: float = 1.0, passes: int
 
 def scores(rows: list[np.ndarray], model: np.ndarray) -> list[float]:
     """0 to 1 for each row of features; the model's boundary lies at ``THRESHOLD``."""
-    margins = np.array([model[1][r] @ model[0][r] / max(np.linalg.norm(model[0][r]), 1e-9) for r in rows])
-    return (1 / (1 + np.exp(-_STEEPNESS * margins) * (1 / THRESHOLD - 1))).tolist()
+    margins = np.array([model[1][r] @ model[0][r] / max(np.linalg.norm(model[0][r]), 1e-9) for r in rows], np.float64)
+    # A margin of 0 gives exactly THRESHOLD.
+    return (THRESHOLD / (THRESHOLD + (1 - THRESHOLD) * np.exp(-_STEEPNESS * margins))).tolist()
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> np.ndarray:

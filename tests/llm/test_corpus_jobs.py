@@ -262,3 +262,16 @@ def test_equal_texts_share_a_shard(spark):
     sizes = Counter(r.shard for r in found)
     assert all(len(s) == 1 for t, s in shards.items() if t != "heavy") and len(shards["heavy"]) > 1
     assert len(sizes) == 5 and max(sizes.values()) - min(sizes.values()) <= 30
+
+
+def test_stages_keep_clashing_columns(spark, tmp_path):
+    # Documents made up for the test, with columns named like those that the stages add.
+    names = ["score", "size", "target", "copies", "copy", "items", "n_words"]
+    rows = [(i, f"Plain words of text number {i}, long enough to tell it from others {i * 7}.", "ab"[i % 2], *[f"{n}{i}" for n in names]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, i % 2) for i in range(0)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([("q", "a passage of ten words that stands in none of them")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns and {tuple(r) for r in left.collect()} <= set(rows) and not left.isEmpty(), name
