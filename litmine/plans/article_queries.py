@@ -16,7 +16,7 @@ from litmine.operators import zones as Z
 from litmine.operators.candidates import RuleSet
 from litmine.operators.validate import apply_edits
 from litmine.plans.citations import (
-    CITATION_COLUMNS, CitationInputs, accepted_mentions, article_database_citations, candidates_by_record,
+    CitationInputs, accepted_mentions, article_database_citations, candidates_by_record,
     citation_links, citation_verdicts, citations_frame, default_partitions, filter_blacklist, latest_candidates,
     latest_records, parsed_articles, records, only_latest, validated_candidates,
 )
