@@ -21,7 +21,7 @@ from litmine.sources.lookups import (
     cache_latest, load_doi_prefixes, load_validation_cache, registry_domains, registry_keys,
 )
 from litmine.sources.tagged import (
-    READ_TAGGED_COLUMNS, candidate_rows, latest_versions, parse_tagged, scope_rows, with_doc_uid, with_key_uid,
+    CANDIDATE_ELEMENT, READ_TAGGED_COLUMNS, candidate_rows, latest_versions, parse_tagged, scope_rows, with_doc_uid, with_key_uid,
 )
 
 SAMPLE_PER_DB = 20
@@ -45,10 +45,10 @@ def latest_rows(spark: SparkSession, d: str, keep_markup: bool = False) -> DataF
     return parse_tagged(with_key_uid(latest_versions(read_table(spark, d, "tagged_docs"))), keep_markup, spread_input=False)
 
 
-def verdicts_of(parsed: DataFrame, lk: Lookups, key: str = "doc_uid") -> DataFrame:
+def verdicts_of(parsed: DataFrame, lk: Lookups, key: str = "doc_uid", on_unavailable: str = "unresolved") -> DataFrame:
     """Verdicts of parsed rows; ``key`` is doc_uid for every row, doc_key for latest versions."""
     cands = add_lookups(tagged_candidates_with_cues(parsed), lk.registry, lk.cache, lk.prefixes)
-    return decide(cands, [key], "scope_no", "scope_begin")
+    return decide(cands, [key], "scope_no", "scope_begin", on_unavailable)
 
 
 def _nonempty(c: str):
@@ -87,17 +87,23 @@ def q_validate_mentions(spark: SparkSession, d: str) -> DataFrame:
     return v.select("doc_key", "received_at", "cand_no", "db", "surface", "norm_id", "status", "reason")
 
 
-def run_validator(spark: SparkSession, tagged_docs: DataFrame, lk: Lookups, out_dir: str) -> dict[str, str]:
-    """The validator job: latest version per document, verdicts, mention table and validated markup."""
+def run_validator(spark: SparkSession, tagged_docs: DataFrame, lk: Lookups, out_dir: str, element: str = CANDIDATE_ELEMENT,
+                  on_unavailable: str = "unresolved") -> dict[str, str]:
+    """The validator job: latest version per document, verdicts, mention table and validated markup.
+
+    ``element`` names the candidates' element.  Identifiers whose registry can't be asked stay unresolved, or count as
+    registered when ``on_unavailable`` is ``accept``.
+    """
     paths = {k: os.path.join(out_dir, k) for k in ("parsed", "mentions", "markup")}
-    parse_tagged(with_key_uid(latest_versions(tagged_docs)), keep_markup=True, spread_input=False).write.parquet(paths["parsed"])
+    docs = with_key_uid(latest_versions(tagged_docs))
+    parse_tagged(docs, keep_markup=True, element=element, spread_input=False).write.parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
-    v = verdicts_of(parsed.drop("markup"), lk, key="doc_key")
+    v = verdicts_of(parsed.drop("markup"), lk, key="doc_key", on_unavailable=on_unavailable)
     (v.select("doc_uid", "doc_key", "cand_no", "db", "surface", "norm_id", "section", "status", "reason",
               "domain", "m_start", "m_end")
      .write.parquet(paths["mentions"]))
     mentions = spark.read.parquet(paths["mentions"])
-    render_markup(parsed.select("doc_uid", "doc_key", "received_at", "markup"), mentions,
+    render_markup(parsed.select("doc_uid", "doc_key", "received_at", "markup"), mentions, tag=element,
                   key="doc_key").write.parquet(paths["markup"])
     return paths
 

@@ -9,12 +9,14 @@ hot key cannot overload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine.functions.ids import registry_id
+from litmine.session import broadcast_if_small
 
 FIELD_SEPARATOR = r"[ \t]+"
+MAX_SPLITS = 2_000_000
 
 
 def _trimmed(line):
@@ -84,3 +86,12 @@ def registry_keys(id_registry: DataFrame) -> DataFrame:
 def registry_domains(id_registry: DataFrame) -> DataFrame:
     """Domains that have at least one registry row."""
     return id_registry.select("domain").distinct()
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, line`` of one text file; numbers rise in file order, with gaps, however the file is split."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    splits = lines.groupBy("start").agg(F.min("id").alias("first"))
+    # A split holds at most one line more than it has bytes, so twice its start leaves room for all of them.
+    return lines.join(broadcast_if_small(splits, MAX_SPLITS), "start").select((2 * F.col("start") + F.col("id") - F.col("first")).alias("line_no"), "line")

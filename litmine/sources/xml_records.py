@@ -22,10 +22,6 @@ PMCID_PATTERN = r'(?s)<article-id pub-id-type="pmcid">(.*?)</article-id>'
 DOI_ID_PATTERN = r'(?s)<article-id pub-id-type="doi">(.*?)</article-id>'
 
 
-COMPRESSED = r"\.(gz|bz2|zst|snappy|lz4|deflate)$"
-BYTE_ORDER_MARK = 3
-
-
 def first_match(text_col, pattern: str):
     """Group 1 of the first match of ``pattern``, trimmed; null when there is none."""
     return F.trim(F.try_element_at(F.regexp_extract_all(text_col, F.lit(pattern), 1), F.lit(1)))
@@ -65,63 +61,48 @@ def read_xml_records_from_files(spark: SparkSession, path_glob: str,
     The files are read as text with ``</article>`` as the line separator, so a
     multi-gigabyte dump is split across tasks like any text file; each chunk
     keeps the text from its first ``<article `` on and gets the end tag back.
-    The chunk after a file's last separator has no end tag and is dropped
-    (unless the file ends with the separator).
+    A file that ends inside a record gives one chunk too many, its last, which
+    is dropped (see :func:`files_ending_in_a_record`).
 
-    ``record_no`` is numbered without moving any record text: chunks are
+    ``record_no`` is numbered without moving any record text: records are
     counted per input split (a tiny table, one row per split), the counts are
-    turned into per-file running offsets, and each chunk adds its position
+    turned into per-file running offsets, and each record adds its position
     inside its split.
     """
-    raw = (
+    records = (
         spark.read.option("lineSep", END_TAG).text(path_glob)
+        .where(F.contains("value", F.lit(START_TAG)))
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_block_length").alias("block_length"),
-            "value",
-        )
-    )
-    # Row order inside a split is file order; the id counts rows per task.
-    chunks = raw.withColumn("chunk_id", F.monotonically_increasing_id()).withColumn(
-        "nbytes", F.octet_length("value"))
-    split_stats = chunks.groupBy("path", "block_start").agg(
-        F.min("chunk_id").alias("first_chunk"), F.max("chunk_id").alias("last_chunk"),
-        F.sum("nbytes").alias("split_bytes"), F.count("*").alias("split_chunks"),
-        F.first("file_size").alias("file_size"))
-    w = Window.partitionBy("path").orderBy("block_start")
-    # The chunk after a file's last separator has no end tag, unless the file ends with the
-    # separator.  Byte counts tell that it doesn't: chunks with a separator each would be longer
-    # than the file by just that one (a byte-order mark isn't in the chunks).  A compressed file's
-    # size says nothing, so its last record is kept; the XML parse rejects it if it was cut off.
-    sep_bytes = len(END_TAG.encode("utf-8"))
-    per_file = Window.partitionBy("path")
-    split_stats = (split_stats
-                   .withColumn("is_last_split", F.col("block_start") == F.max("block_start").over(per_file))
-                   .withColumn("excess", F.sum(F.col("split_bytes") + F.col("split_chunks") * sep_bytes)
-                               .over(per_file) - F.col("file_size"))
-                   .withColumn("ends_with_tag", F.col("path").rlike(COMPRESSED)
-                               | ~F.col("excess").isin(sep_bytes, sep_bytes - BYTE_ORDER_MARK))
-                   .drop("excess")
-                   .drop("split_bytes", "split_chunks", "file_size"))
-    chunks = chunks.join(broadcast_if_small(split_stats, max_splits_broadcast), ["path", "block_start"])
-    terminated = ~(F.col("is_last_split") & (F.col("chunk_id") == F.col("last_chunk")) & ~F.col("ends_with_tag"))
-    starts = F.locate(START_TAG, F.col("value"))
-    records = (
-        chunks.where(terminated & (starts > 0))
-        .select("path", "block_start",
-                F.concat(F.expr(f"substring(value, locate('{START_TAG}', value))"), F.lit(END_TAG)).alias("xml"))
+            F.concat(F.expr(f"substring(value, locate('{START_TAG}', value))"), F.lit(END_TAG)).alias("xml"))
+        # Row order inside a split is file order; the id counts rows per task.
         .withColumn("rid", F.monotonically_increasing_id())
     )
     counts = records.groupBy("path", "block_start").agg(F.count("*").alias("n"), F.min("rid").alias("rid0"))
-    counts = counts.withColumn(
-        "offset", F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    before = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (counts.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+              .withColumn("total", F.sum("n").over(Window.partitionBy("path")))
+              .join(files_ending_in_a_record(spark, path_glob), "path", "left")
+              .select("path", "block_start", "offset", "rid0", (F.col("total") - F.coalesce(F.col("open").cast("int"), F.lit(0))).alias("closed")))
     records = records.join(broadcast_if_small(counts, max_splits_broadcast), ["path", "block_start"])
+    records = records.withColumn("record_no", F.col("offset") + F.col("rid") - F.col("rid0")).where("record_no < closed")
     return records.select(
         "path",
-        (F.col("offset") + F.col("rid") - F.col("rid0")).cast("int").alias("record_no"),
+        F.col("record_no").cast("int").alias("record_no"),
         "xml",
         first_match(F.col("xml"), PMCID_PATTERN).alias("article_id"),
         F.length("xml").cast("int").alias("n_chars"),
     )
+
+
+def files_ending_in_a_record(spark: SparkSession, path_glob: str) -> DataFrame:
+    """``path, open`` of every file; ``open`` when no end tag follows its last ``<article ``.
+
+    This is read from the text itself, so compressed files and byte-order marks make no difference.
+    """
+    pieces = spark.read.option("lineSep", START_TAG).text(path_glob).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (~F.contains("value", F.lit(END_TAG))).alias("open"))
+    return pieces.groupBy("path").agg(F.max_by("open", "place").alias("open"))
