@@ -12,15 +12,21 @@ Everything is built-in column expressions; only counts of vote patterns, of whic
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litmine.functions.arrays import let
 from litmine.llm.common import written
 
 _MARK = "\ue000"
+_BLOCK = 256
+_SPAN = "struct<start:int,end:int,value:string,before:string>"
+_SCORED = "struct<start:int,end:int,kind:string,score:double>"
+_PLACED = "struct<start:int,voted:boolean,end:int,kind:string,votes:string>"
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])"
@@ -63,23 +69,47 @@ VOTED = {
 }
 
 
+def running(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step(state, item)`` emits for each element of an array, from left to right, as ``array<kind>``.
+
+    ``step`` returns the next state and the emitted value.  Adding to an array copies it, so values are gathered in blocks;
+    time then grows in proportion to the items, not with their square.
+    """
+    def add(done: Column, item: Column) -> Column:
+        state, value = step(done["state"], item)
+        return F.struct(state.alias("state"), F.array_append(done["values"], value).alias("values"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        first = F.struct(done["state"].alias("state"), F.array().cast(f"array<{kind}>").alias("values"))
+        return let(F.aggregate(block, first, add),
+                   lambda b: F.struct(b["state"].alias("state"), F.array_append(done["values"], b["values"]).alias("values")))
+
+    def gathered(all_items: Column) -> Column:
+        last = F.greatest(F.floor((F.size(all_items) - 1) / _BLOCK), F.lit(0)).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(all_items, i * _BLOCK + 1, _BLOCK))
+        first = F.struct(start.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("values"))
+        return F.flatten(F.aggregate(blocks, first, add_block)["values"])
+
+    return let(items, gathered)
+
+
 def spans(text: Column, pattern: str) -> Column:
-    """``array<struct<start, end, value>>`` of the pattern's matches, leftmost first and without overlaps.
+    """``array<struct<start, end, value, before>>`` of the pattern's matches, leftmost first and without overlaps.
 
     Matches are wrapped in a mark that ``text`` must not hold; the lengths of the pieces between marks give positions
-    in code points.
+    in code points.  ``before`` has up to 40 characters before the match.
     """
     pieces = F.split(F.regexp_replace(text, f"({pattern})", f"{_MARK}$1{_MARK}"), _MARK)
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def add(state: Column, piece: Column) -> Column:
+    def place(state: Column, piece: Column) -> tuple[Column, Column]:
         end = state["at"] + F.length(piece)
-        found = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("value"))
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"),
-                        F.when(state["inside"], F.array_append(state["found"], found)).otherwise(state["found"]).alias("found"))
+        found = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("value"), state["before"].alias("before"))
+        return (F.struct(end.alias("at"), (~state["inside"]).alias("inside"), F.right(F.concat(state["before"], piece), F.lit(40)).alias("before")),
+                F.when(state["inside"], found))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("found"))
-    return F.aggregate(pieces, start, add, lambda state: state["found"])
+    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"))
+    found = running(pieces, start, place, _SPAN)
+    return F.filter(found, lambda s: s.isNotNull())
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -95,7 +125,7 @@ def _digits(value: Column) -> Column:
 
 
 def _base_spans(text: Column) -> dict[str, Column]:
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    none = F.array().cast(f"array<{_SPAN}>")
     guarded = lambda sign, pattern: F.when(F.contains(text, F.lit(sign)), spans(text, pattern)).otherwise(none)
     return {
         "email": guarded("@", _EMAIL),
@@ -109,10 +139,9 @@ def _votes(text: Column, kind: str) -> Column:
     """Candidates of a voted kind with the votes of pattern, gazetteer and context."""
     loose, strict, cue, known = VOTED[kind]
     sound = lambda s: s["value"].rlike(f"^(?:{strict})$") & (passes_luhn(_digits(s["value"])) if kind == "card" else F.lit(True))
-    before = lambda s: F.substring(text, F.greatest(s["start"] - 39, F.lit(1)), F.least(s["start"], F.lit(40)))
     return F.transform(spans(text, loose), lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        F.concat(*[x.cast("int").cast("string") for x in (sound(s), s["value"].rlike(known), before(s).rlike(cue))]).alias("votes")))
+        F.concat(*[x.cast("int").cast("string") for x in (sound(s), s["value"].rlike(known), s["before"].rlike(cue))]).alias("votes")))
 
 
 def labeler_reliability(counts: dict[str, int], passes: int = 50) -> tuple[float, list[tuple[float, float]]]:
@@ -173,12 +202,32 @@ def span_weights(counts: dict[tuple[str, str], int], steps: int = 30) -> dict[st
 
 def _without_overlaps(found: Column) -> Column:
     """Of overlapping ``array<struct<start, end, kind, score>>`` elements the one with the higher score, by start."""
-    def add(kept: Column, s: Column) -> Column:
-        last = F.get(kept, F.size(kept) - 1)
-        return (F.when(last.isNull() | (last["end"] <= s["start"]), F.array_append(kept, s))
-                .when(last["score"] >= s["score"], kept)
-                .otherwise(F.array_append(F.slice(kept, 1, F.size(kept) - 1), s)))
-    return F.aggregate(F.array_sort(found), F.array().cast("array<struct<start:int,end:int,kind:string,score:double>>"), add)
+    def choose(last: Column, s: Column) -> tuple[Column, Column]:
+        over = last.isNull() | (last["end"] <= s["start"])
+        return F.when(over | (last["score"] < s["score"]), s).otherwise(last), F.when(over, last)
+    beyond = F.struct(F.lit(2**31 - 1).alias("start"), F.lit(2**31 - 1).alias("end"), F.lit("").alias("kind"), F.lit(0.0).alias("score"))
+    chosen = running(F.concat(F.array_sort(found), F.array(beyond)), F.lit(None).cast(_SCORED), choose, _SCORED)
+    return F.filter(chosen, lambda s: s.isNotNull())
+
+
+def _apart(votes: Column, base: Column) -> Column:
+    """``votes`` without those that overlap a span of ``base``.
+
+    All spans are passed once from the left and once from the right, to see the nearest base spans on both sides.
+    """
+    def placed(s: Column, voted: bool) -> Column:
+        return F.struct(s["start"].alias("start"), F.lit(voted).alias("voted"), s["end"].alias("end"), s["kind"].alias("kind"),
+                        (s["votes"] if voted else F.lit("")).alias("votes"))
+
+    def from_left(reach: Column, s: Column) -> tuple[Column, Column]:
+        return F.when(s["voted"], reach).otherwise(F.greatest(reach, s["end"])), F.when(~s["voted"] | (reach <= s["start"]), s)
+
+    def from_right(following: Column, s: Column) -> tuple[Column, Column]:
+        return F.when(s["voted"], following).otherwise(s["start"]), F.when(s["voted"] & (following >= s["end"]), s)
+
+    both = F.array_sort(F.concat(F.transform(votes, lambda s: placed(s, True)), F.transform(base, lambda s: placed(s, False))))
+    left = F.filter(running(both, F.lit(0), from_left, _PLACED), lambda s: s.isNotNull())
+    return F.filter(running(F.reverse(left), F.lit(2**31 - 1), from_right, _PLACED), lambda s: s.isNotNull())
 
 
 def _placed(found: str, kind: Column) -> Column:
@@ -202,8 +251,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     weights = span_weights({(r.kind, r.votes): r["count"] for r in counted})
     table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
     score = lambda s: sum((F.element_at(table, F.concat(s["kind"], F.lit(str(i)), F.substring(s["votes"], i + 1, 1))) for i in range(3)), F.element_at(table, s["kind"]))
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    scored = F.transform(F.filter("_votes", apart), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), score(s).alias("score")))
+    scored = F.transform(_apart(F.col("_votes"), F.col("base")), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), score(s).alias("score")))
     kept = _without_overlaps(F.filter(scored, lambda s: s["score"] > 0))
     further = F.array_sort(F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
     return docs.withColumn("further", further).drop("_votes")

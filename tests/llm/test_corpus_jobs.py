@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -230,6 +231,17 @@ def test_personal_data_in_loose_forms(spark):
         assert not any(found[i] for i, _, _ in more)
 
 
+def test_personal_data_in_one_long_text(spark):
+    # All data made up for the test: 40,000 addresses and 20,000 phone numbers in one text.
+    text = " ".join(f"10.{i % 250}.{i % 199}.{i % 7}" + (f" +1 509 555 {i % 10_000:04}" if i % 2 else "") for i in range(40_000))
+    docs = documents(spark, [(1, text, None), (2, text[:5_000] + " Mrs Olga Petrova", None)])
+    began = time.monotonic()
+    found = {r.doc_id: r for r in personal_data.personal_data(docs).collect()}
+    assert time.monotonic() - began < 60, "time must not grow with the square of the matches"
+    assert [f"{s.kind}:{s.start}:{s.end}" for s in found[1].base] == base_spans(text)
+    assert found[1].further == [] and [s.kind for s in found[2].further] == ["name"]
+
+
 def test_empty_tables(spark, tokenizer, tmp_path):
     docs = documents(spark, [])
     nothing = spark.createDataFrame([], "item_id long, text string")
