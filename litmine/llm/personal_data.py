@@ -12,18 +12,16 @@ Everything is built-in column expressions; only counts of vote patterns, of whic
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litmine.functions.arrays import let
+from litmine.functions.arrays import running
 from litmine.llm.common import written
 
 _MARK = "\ue000"
-_BLOCK = 256
 _SPAN = "struct<start:int,end:int,value:string,before:string>"
 _SCORED = "struct<start:int,end:int,kind:string,score:double>"
 _PLACED = "struct<start:int,voted:boolean,end:int,kind:string,votes:string>"
@@ -69,30 +67,6 @@ VOTED = {
 }
 
 
-def running(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
-    """What ``step(state, item)`` emits for each element of an array, from left to right, as ``array<kind>``.
-
-    ``step`` returns the next state and the emitted value.  Adding to an array copies it, so values are gathered in blocks;
-    time then grows in proportion to the items, not with their square.
-    """
-    def add(done: Column, item: Column) -> Column:
-        state, value = step(done["state"], item)
-        return F.struct(state.alias("state"), F.array_append(done["values"], value).alias("values"))
-
-    def add_block(done: Column, block: Column) -> Column:
-        first = F.struct(done["state"].alias("state"), F.array().cast(f"array<{kind}>").alias("values"))
-        return let(F.aggregate(block, first, add),
-                   lambda b: F.struct(b["state"].alias("state"), F.array_append(done["values"], b["values"]).alias("values")))
-
-    def gathered(all_items: Column) -> Column:
-        last = F.greatest(F.floor((F.size(all_items) - 1) / _BLOCK), F.lit(0)).cast("int")
-        blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(all_items, i * _BLOCK + 1, _BLOCK))
-        first = F.struct(start.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("values"))
-        return F.flatten(F.aggregate(blocks, first, add_block)["values"])
-
-    return let(items, gathered)
-
-
 def spans(text: Column, pattern: str) -> Column:
     """``array<struct<start, end, value, before>>`` of the pattern's matches, leftmost first and without overlaps.
 
