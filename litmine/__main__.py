@@ -22,10 +22,10 @@ from litmine.session import build_session, read_table
 
 
 def _queries():
-    from litmine.plans import article_queries, link_reports, lookup_queries, recheck, tagged_queries, text_queries
+    from litmine.plans import article_queries, cue_words, link_reports, lookup_queries, recheck, tagged_queries, text_queries
     out = {f.__name__: f for f in (link_reports.record_first_citation, link_reports.citation_trends,
                                    link_reports.citation_changes_by_resend, link_reports.export_citation_triples,
-                                   recheck.recheck_validated_ids)}
+                                   recheck.recheck_validated_ids, cue_words.suggest_cue_words)}
     for mod in (article_queries, tagged_queries, lookup_queries, text_queries):
         out.update({n[2:]: f for n, f in vars(mod).items() if n.startswith("q_") and callable(f)})
     return out
