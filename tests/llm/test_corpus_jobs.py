@@ -162,6 +162,26 @@ def test_top_inner_products(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_top_inner_products_of_large_components(spark, adaptive):
+    # Scores beyond 2**53, and as many tasks as the session has shuffle partitions.
+    rng = np.random.default_rng(2)
+    vectors = [[int(x) for x in v] for v in rng.integers(-2 ** 28, 2 ** 28, (60, 8))]
+    vectors += [v[:-1] + [v[-1] + 1] for v in vectors]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<long>").withColumn("row", F.col("vec_id"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        found = top_k.top_inner_products(frame, F.col("vec_id") % 20 == 0, k=5, block=4, shard=50).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    expected = []
+    for i in range(0, len(vectors), 20):
+        order = sorted((-sum(a * b for a, b in zip(vectors[i], v)), j) for j, v in enumerate(vectors) if j != i)[:5]
+        expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(order, 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_boilerplate_lines(spark):
     sites = [f"s{i % 9}" for i in range(40)]
     rows = [(i, f"own line {i}\n Cookie notice \n\nshared by few" if i % 9 < 3 else f"own line {i}\ncookie NOTICE", s) for i, s in enumerate(sites)]
