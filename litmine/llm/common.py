@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from litmine.session import new_run_dir, ship_package
+from litmine.session import new_run_dir, prepare_workers
 
 _CACHED_WORDS = 400_000
-_BATCH_BYTES = "8m"
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -32,15 +31,6 @@ def row_key(*columns: Column) -> list[Column]:
     return [F.xxhash64(F.lit(0), *columns).alias("key_a"), F.xxhash64(F.lit(1), *columns).alias("key_b")]
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Make the package importable in Python workers and bound the bytes that each Arrow batch brings them.
-
-    By default only rows are counted closely, so batches of long texts can outgrow a worker.  The session keeps the bound.
-    """
-    ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
-
-
 def map_batches(df: DataFrame, columns: Callable[..., list], fields: list[T.StructField], keep: list[str],
                 memory: type | None = None) -> DataFrame:
     """``keep`` columns of ``df`` plus one new column per field, computed batch by batch.

@@ -2,7 +2,9 @@
 
 import xml.dom.minidom as minidom
 
-from litmine.operators.zones import article_text_from_parsed, extract_zones, parse_articles, parse_record
+import pyarrow as pa
+
+from litmine.operators.zones import _parse_batches, article_text_from_parsed, extract_zones, parse_articles, parse_record
 
 
 def _rec(body):
@@ -84,3 +86,12 @@ def test_depth_root_and_ancestors_of_nested_zones(spark, tmp_path):
     rows = q_zone_nesting_depth(spark, str(tmp_path)).orderBy("zone_no").collect()
     assert [(r.zone_no, r.depth, r.root_zone_no, sorted(r.ancestors)) for r in rows] == \
         [(0, 0, 0, []), (1, 1, 0, [0]), (2, 2, 0, [0, 1]), (3, 0, 3, [])]
+
+
+def test_long_records_leave_in_small_batches():
+    # Records made up for the test.
+    xml = f"<article ><body><p>{'long text ' * 40_000}</p></body></article>"
+    batch = pa.RecordBatch.from_pylist([{"path": "a", "record_no": n, "article_id": f"PMC{n}", "xml": xml} for n in range(7)])
+    sent = list(_parse_batches(False)(iter([batch, batch.slice(0, 0)])))
+    assert [b.num_rows for b in sent] == [3, 3, 1]
+    assert [r["record_no"] for b in sent for r in b.to_pylist()] == list(range(7))
