@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from litmine.operators.zones import parse_articles
 from litmine.plans.citations import (
-    CitationInputs, citation_links, default_partitions, filter_blacklist,
-    validated_article_candidates,
+    CitationInputs, candidates_by_record, citation_links, default_partitions, filter_blacklist, latest_candidates,
+    validated_candidates,
 )
 from litmine.plans.keyed_table import KeyedTable
 from litmine.session import checkpointed
@@ -21,14 +21,14 @@ from litmine.sources.xml_records import read_xml_records
 
 
 def load_citations(spark: SparkSession, xml_files: DataFrame, inputs: CitationInputs) -> tuple[DataFrame, DataFrame]:
-    """(citations of the load, article ids the load contains)."""
-    parsed = parse_articles(read_xml_records(xml_files, default_partitions(spark)))
-    verdicts = validated_article_candidates(parsed, inputs.rules, inputs.registry, inputs.cache, inputs.prefixes)
+    """(citations, articles) of each dump file, which is a load of its own and named by its ``path`` in both."""
+    rows = candidates_by_record(parse_articles(read_xml_records(xml_files, default_partitions(spark))), inputs.rules)
+    verdicts = validated_candidates(latest_candidates(rows, "path"), inputs.registry, inputs.cache, inputs.prefixes)
     mentions = filter_blacklist(verdicts.where(F.col("status") == "accepted")
-                                .select("article_id", "zone_no", "begin", "db", "surface", "norm_id"),
+                                .select("path", "article_id", "zone_no", "begin", "db", "surface", "norm_id"),
                                 inputs.stop_list)
-    articles = parsed.where(F.col("ok") & F.col("article_id").isNotNull()).select("article_id").distinct()
-    return citation_links(mentions), articles
+    articles = rows.where(F.col("article_id").isNotNull()).select("path", "article_id").distinct()
+    return citation_links(mentions, "path"), articles
 
 
 CITATION_ROWS = "article_id string, db string, norm_id string, mentions long, first_zone_no int, first_begin int"
@@ -44,8 +44,17 @@ def cache_table(spark: SparkSession, path: str, **settings: int) -> KeyedTable:
 
 
 def upsert_by_article(xml_files: DataFrame, inputs: CitationInputs, target: KeyedTable) -> list[int]:
-    """Merge one load into the citation table; every earlier row of a re-sent article goes.  Returns the buckets rewritten."""
-    return replace_articles(*load_citations(xml_files.sparkSession, xml_files, inputs), target)
+    """Merge dump files into the citation table, in path order; every earlier row of a re-sent article goes.
+
+    Files that come together are merged in one rewrite.  Returns the buckets rewritten.
+    """
+    return replace_articles(*last_loads(*load_citations(xml_files.sparkSession, xml_files, inputs)), target)
+
+
+def last_loads(links: DataFrame, articles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What successive loads leave: of each article the links of the last ``path`` that contains it, which may be none."""
+    last = checkpointed(articles.groupBy("article_id").agg(F.max("path").alias("path")))
+    return links.join(last, ["article_id", "path"], "left_semi").drop("path"), last.select("article_id")
 
 
 def replace_articles(links: DataFrame, articles: DataFrame, target: KeyedTable) -> list[int]:

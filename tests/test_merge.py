@@ -3,7 +3,7 @@
 import os
 
 from litmine.plans.lookup_queries import blacklist_lines
-from litmine.plans.merge import CITATION_ROWS, cache_table, citation_table, replace_articles, upsert_cache
+from litmine.plans.merge import CITATION_ROWS, cache_table, citation_table, last_loads, replace_articles, upsert_cache
 from litmine.session import new_run_dir
 
 # Cache lines made up for the test.
@@ -48,3 +48,17 @@ def test_load_rewrites_only_its_bucket(spark):
     again = citation_table(spark, target.path, buckets=8)
     assert replace_articles(rows(*ids), rows(*ids), again) and again.rows().count() == 40
     assert replace_articles(rows(), rows(), again) == []
+
+
+def test_files_merged_together_equal_successive_loads(spark):
+    # PMC1 comes three times, the last time without a citation; PMC2's second record cites another entry.
+    links = [("a", "PMC1", "1ABC"), ("b", "PMC1", "2ABC"), ("a", "PMC2", "1ABC"), ("b", "PMC2", "3ABC"), ("a", "PMC3", "1ABC")]
+    loads = spark.createDataFrame([(p, a, "pdb", i, 1, 0, 0) for p, a, i in links], "path string, " + CITATION_ROWS)
+    articles = loads.select("path", "article_id").union(spark.createDataFrame([("c", "PMC1")], "path string, article_id string"))
+    one_by_one, at_once = (citation_table(spark, new_run_dir(spark, "merge-test"), buckets=2) for _ in range(2))
+    for path in "abc":
+        replace_articles(*[df.where(df.path == path).drop("path") for df in (loads, articles)], one_by_one)
+    replace_articles(*last_loads(loads, articles), at_once)
+    found = sorted(map(tuple, at_once.rows().collect()))
+    assert found == sorted(map(tuple, one_by_one.rows().collect()))
+    assert [r[:3] for r in found] == [("PMC2", "pdb", "3ABC"), ("PMC3", "pdb", "1ABC")]
