@@ -33,3 +33,17 @@ def test_equals_all_pairs(spark, common):
 
 def test_without_links(spark):
     assert not most_related(spark.createDataFrame([], "article_id string, db string, norm_id string")).collect()
+
+
+def test_blocks_and_shards(spark):
+    # Every article cites the same record and few others, so nearly all pairs are related and no two articles are alike.
+    rng = random.Random(5)
+    links = [(f"PMC{i}", "pdb", r) for i in range(90) for r in ["hot", f"own {i}", *{f"R{rng.randint(0, 12)}" for _ in range(i % 7)}]]
+    df = spark.createDataFrame(links, "article_id string, db string, norm_id string")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = most_related(df, k=3, common=5, block=20, shard=30).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sorted(map(tuple, found)) == plain(links, 3)
