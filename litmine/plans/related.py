@@ -48,12 +48,17 @@ def related_in_shard(articles: Sequence[np.ndarray], sizes: np.ndarray, others:
             rare = [citing[r] for r in mine[column[mine] < 0]]
             if rare:
                 counts = counts + np.bincount(np.concatenate(rare), minlength=len(others))
-            found = np.flatnonzero(counts)
-            shared = counts[found].astype(np.int64)
-            similarity = shared / (sizes[first + n] + other_sizes[found] - shared)
-            if len(found) > k:
-                good = similarity >= np.partition(similarity, len(found) - k)[len(found) - k]
-                found, shared, similarity = found[good], shared[good], similarity[good]
+            size = sizes[first + n]
+            for fewest in (4, 2, 1):
+                found = np.flatnonzero(counts >= fewest)
+                shared = counts[found].astype(np.int64)
+                similarity = shared / (size + other_sizes[found] - shared)
+                if len(found) > k:
+                    good = similarity >= np.partition(similarity, len(found) - k)[len(found) - k]
+                    found, shared, similarity = found[good], shared[good], similarity[good]
+                # Articles with fewer records in common are no more similar than this.
+                if len(found) >= k and similarity.min() > (fewest - 1) / size:
+                    break
             best = np.lexsort((found, -shared, -similarity))[:k]
             yield found[best], shared[best], similarity[best]
 
