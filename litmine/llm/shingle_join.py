@@ -9,7 +9,8 @@ the sorted sets.
 
 Groups of copies stay cheap without losing a link: equal texts are one set, all sets that meet at a
 shingle are first compared with the one of smallest number, and afterwards only sets that are not
-connected yet are compared with each other.
+connected yet are compared with each other.  Similar sets meet at many shingles; nearly all such pairs are
+passed on at the first of these only.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from litmine.llm.common import WordHashes, gram_hashes, map_batches, row_key, wr
 from litmine.llm.near_duplicates import connected
 
 _PAGE = 256
+_HEAD = 3
 _REMEMBERED = 1_000_000
 _LONGS = T.ArrayType(T.LongType())
 
@@ -95,9 +97,10 @@ def _meetings(signed: DataFrame, percent: int) -> DataFrame:
 
 
 def _unlike_meetings(members: DataFrame) -> DataFrame:
-    """One ``meeting`` of all those where the same sets meet."""
+    """The first ``meeting``, in the order of unsigned hashes, of all those where the same sets meet."""
     who = [F.bit_xor(F.xxhash64(F.lit(k), "set_id")).alias(f"who_{k}") for k in (0, 1)]
-    return members.groupBy("meeting").agg(*who).groupBy("who_0", "who_1").agg(F.min("meeting").alias("meeting")).select("meeting")
+    first = F.min(F.struct(F.col("meeting") < 0, "meeting")).alias("first")
+    return members.groupBy("meeting").agg(*who).groupBy("who_0", "who_1").agg(first).select("first.meeting")
 
 
 def _sets(docs: DataFrame, signed: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -123,13 +126,18 @@ def parity_bitmap(shingles: np.ndarray, band: int, percent: int) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def first_shingles(shingles: np.ndarray) -> bytes:
+    """The smallest shingles of a sorted set, filled up with the largest number."""
+    return np.pad(shingles[:_HEAD], (0, max(0, _HEAD - len(shingles))), constant_values=2**64 - 1).tobytes()
+
+
 def _bitmaps(sets: DataFrame, percent: int) -> DataFrame:
     def columns(batch: pa.RecordBatch) -> list:
         values = [np.frombuffer(s.as_py(), np.uint64) for s in batch.column("shingles")]
         bands = [size_band(len(v), percent) for v in values]
-        return [bands, [parity_bitmap(v, b, percent) for v, b in zip(values, bands, strict=True)]]
+        return [bands, [parity_bitmap(v, b, percent) for v, b in zip(values, bands, strict=True)], list(map(first_shingles, values))]
 
-    fields = [T.StructField("band", T.IntegerType()), T.StructField("bits", T.BinaryType())]
+    fields = [T.StructField("band", T.IntegerType()), T.StructField("bits", T.BinaryType()), T.StructField("head", T.BinaryType())]
     return map_batches(sets, columns, fields, ["set_id", "n_shingles"])
 
 
@@ -142,8 +150,20 @@ def _words(bitmaps: list[bytes], classes: int) -> np.ndarray:
     return rows
 
 
-def tile_pairs(left: dict, right: dict, percent: int) -> np.ndarray:
-    """Pairs of set numbers, one of each page, that are not connected yet and whose bitmaps allow a link."""
+def _met_before(left: list[bytes], right: list[bytes], meeting: int) -> np.ndarray:
+    """Whether sets have one of their first shingles in common that comes before ``meeting``; they meet there too."""
+    a, b = (np.frombuffer(b"".join(heads), np.uint64).reshape(-1, _HEAD) for heads in (left, right))
+    before = np.zeros(len(a), bool)
+    for k in range(_HEAD):
+        before |= (a[:, k] < np.uint64(meeting % 2**64)) & (a[:, k, None] == b).any(axis=1)
+    return before
+
+
+def tile_pairs(left: dict, right: dict, percent: int, meeting: int | None = None) -> np.ndarray:
+    """Pairs of set numbers, one of each page, that are not connected yet and whose bitmaps allow a link.
+
+    With the shingle ``meeting`` where the pages meet, pairs known to meet at a smaller one are left to that.
+    """
     classes = 8 * min(len(left["bits"][0]), len(right["bits"][0]))
     a, b = _words(left["bits"], classes), _words(right["bits"], classes)
     apart = np.zeros((len(a), len(b)), np.int64)
@@ -153,6 +173,9 @@ def tile_pairs(left: dict, right: dict, percent: int) -> np.ndarray:
     may = (100 + percent) * ((sizes - apart) // 2) >= percent * sizes
     may &= np.not_equal.outer(np.array(left["component"]), np.array(right["component"]))
     i, j = np.nonzero(may)
+    if meeting is not None and len(i):
+        first = ~_met_before([left["head"][k] for k in i], [right["head"][k] for k in j], meeting)
+        i, j = i[first], j[first]
     pairs = np.stack([np.array(left["set_id"])[i], np.array(right["set_id"])[j]], axis=1)
     return np.unique(np.sort(pairs, axis=1), axis=0)
 
@@ -163,12 +186,17 @@ def _pages(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
     held = rows.groupBy("meeting", "band").agg(F.ceil(F.count("*") / _PAGE).alias("pages"))
     rows = (rows.join(held, ["meeting", "band"]).withColumn("page", F.pmod(F.xxhash64("set_id"), "pages"))
             .join(bitmaps.drop("band"), "set_id"))
+    values = [c for c in bitmaps.columns if c in ("bits", "head")]
     return (rows.groupBy("meeting", "band", "page")
-            .agg(F.collect_list(F.struct("set_id", F.col("n_shingles").alias("n"), "component", "bits")).alias("sets")))
+            .agg(F.collect_list(F.struct("set_id", F.col("n_shingles").alias("n"), "component", *values)).alias("sets")))
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` from all tiles of pages that meet, where bitmaps allow a link."""
+    """Pairs ``(a, b)`` from all tiles of pages that meet, where bitmaps allow a link.
+
+    Pages that hold the first shingles of their sets meet at a shingle.
+    """
+    names = left.schema["sets"].dataType.elementType.names
     place = ["meeting", "band", "page"]
     other = right.select("meeting", *[F.col(c).alias(f"other_{c}") for c in place[1:]])
     near = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("other_band")
@@ -179,13 +207,13 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     tiles = (tiles.join(left.withColumnRenamed("sets", "left"), place)
              .join(right.select("meeting", F.col("band").alias("other_band"), F.col("page").alias("other_page"), F.col("sets").alias("right")),
                    ["meeting", "other_band", "other_page"]))
-    names = ["set_id", "n", "component", "bits"]
-    flat = tiles.select(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("left", "right") for c in names])
+    flat = tiles.select("meeting", *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("left", "right") for c in names])
 
     def columns(batch: pa.RecordBatch) -> list:
         found = []
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            found.append(tile_pairs(dict(zip(names, row[:4])), dict(zip(names, row[4:])), percent))
+        for meeting, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            pages = dict(zip(names, row[:len(names)])), dict(zip(names, row[len(names):]))
+            found.append(tile_pairs(*pages, percent, meeting if "head" in names else None))
         return [[f[:, 0] for f in found], [f[:, 1] for f in found]]
 
     pairs = map_batches(flat, columns, [T.StructField("a", _LONGS), T.StructField("b", _LONGS)], [])
@@ -226,8 +254,9 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     # All that meet, against the set of the smallest number there.
     stars = members.where("set_id <> low").select(F.col("low").alias("meeting"), "set_id", F.col("set_id").alias("component")).distinct()
     leads = stars.select(F.col("meeting").alias("set_id")).distinct()
-    leads = _pages(leads.select(F.col("set_id").alias("meeting"), "set_id", F.col("set_id").alias("component")), bitmaps)
-    links = written(_linked(_candidates(leads, _pages(stars, bitmaps), percent), sets, percent), "shingle-links")
+    plain = bitmaps.drop("head")
+    leads = _pages(leads.select(F.col("set_id").alias("meeting"), "set_id", F.col("set_id").alias("component")), plain)
+    links = written(_linked(_candidates(leads, _pages(stars, plain), percent), sets, percent), "shingle-links")
 
     # Sets that this leaves apart, against each other.
     nodes = several.select(F.col("set_id").alias("node"))

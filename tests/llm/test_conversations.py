@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from litmine.llm import conversation_repair, prefix_trie, queries, shingle_join
@@ -174,3 +175,14 @@ def test_similar_texts_lose_no_link(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, set_id long, component string")
     assert sorted(map(tuple, shingle_join.similar_texts(docs).collect()), key=str) == sorted(want, key=str)
     assert not shingle_join.similar_texts(docs.limit(0)).collect()
+
+
+def test_similar_sets_that_meet_often_are_passed_on_once():
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 2**64, 200, np.uint64)
+    sets = [np.unique(np.append(common, rng.integers(0, 2**64, 15, np.uint64))) for _ in range(6)]
+    band = shingle_join.size_band(215, 80)
+    page = {"set_id": list(range(6)), "n": [len(s) for s in sets], "component": list(range(6)),
+            "bits": [shingle_join.parity_bitmap(s, band, 80) for s in sets], "head": [shingle_join.first_shingles(s) for s in sets]}
+    found = [tuple(p) for m in np.sort(common)[:60].view(np.int64) for p in shingle_join.tile_pairs(page, page, 80, int(m)).tolist()]
+    assert sorted(found) == [(a, b) for a in range(6) for b in range(a + 1, 6)]
