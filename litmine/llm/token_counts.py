@@ -48,7 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, collapse
     docs = docs.drop("n_tokens").withColumn("digest", F.sha2(text, 256))
 
     def columns(batch: pa.RecordBatch) -> list:
-        return [[len(encoder(shared.value).encode(t.as_py())) for t in batch.column("text")]]
+        return [list(map(len, encoder(shared.value).encode_all(batch.column("text"))))]
 
     misses = docs.select("digest", "text").join(cached_counts(spark, cache_path, version), "digest", "left_anti")
     counted = map_batches(misses.dropDuplicates(["digest"]), columns, [T.StructField("n_tokens", T.LongType())], ["digest"])

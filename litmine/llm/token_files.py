@@ -52,8 +52,8 @@ def ids_of(planes: list[bytes]) -> np.ndarray:
 def encoded(batches: Iterator[pa.RecordBatch], texts: TextEncoder, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
     """``(doc_id, ids with the end id)`` of every row."""
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-            yield doc_id.as_py(), np.append(texts.encode(text.as_py()), np.uint32(end_id))
+        for doc_id, ids in zip(batch.column("doc_id"), texts.encode_all(batch.column("text"))):
+            yield doc_id.as_py(), np.append(ids, np.uint32(end_id))
 
 
 def in_blocks(docs: Iterator[tuple[int | None, np.ndarray]], block_ids: int) -> Iterator[tuple[int, np.ndarray, list]]:
